@@ -75,3 +75,15 @@ def perk_offer_counts(offers: DataFrame, catalog: DataFrame) -> DataFrame:
         .join(counts, "perk_id", "left")
         .select("perk_id", "perk_code", "cluster", F.coalesce("users", F.lit(0)).cast("bigint").alias("users"))
     )
+
+
+# Reference SQL (DuckDB dialect) for the tests.
+PERK_CATALOG_NORMALIZED_SQL = """
+SELECT perk_id AS id, cluster, trim(perk_name) AS name, 'PK' || CAST(perk_id + 100 AS VARCHAR) AS perk_code,
+  upper(substr(category, 1, 1)) || lower(substr(category, 2)) AS category,
+  CASE WHEN flights THEN 'Yes' ELSE 'No' END AS flights,
+  CASE WHEN hotels THEN 'Yes' ELSE 'No' END AS hotels,
+  CASE WHEN rentals THEN 'Yes' ELSE 'No' END AS rentals,
+  CASE WHEN extra_promotional THEN 'Yes' ELSE 'No' END AS extra_promotional
+FROM perks
+"""
