@@ -28,7 +28,8 @@ def feature_correlation(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
             else:
                 lo, hi = min(i, j), max(i, j)
                 raw = F.when((sd_i > 0) & (sd_j > 0), F.col(f"__cov_{lo}_{hi}") / (sd_i * sd_j))
-                value = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw))
+                # least/greatest skip NULLs, so clamp only a defined value.
+                value = F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
             entries.append(
                 F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), value.cast("double").alias("corr"))
             )
