@@ -223,3 +223,91 @@ def user_perk_offers(spark: SparkSession, base: str) -> DataFrame:
 def perk_offer_counts(spark: SparkSession, base: str) -> DataFrame:
     run = _run(spark, base)
     return perks.perk_offer_counts(perks.user_perk_offers(run.clusters, run.perk_catalog), run.perk_catalog)
+
+
+# -- stored jobs ------------------------------------------------------------------
+def _out(spark: SparkSession, job: str, base: str) -> str:
+    """Output folder of ``job`` for the tables in ``base`` (one per input folder)."""
+    import hashlib
+    import os
+
+    from journeylens.plans.jobs import output_root
+
+    tag = hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12]
+    return os.path.join(output_root(spark), job, tag)
+
+
+def user_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.user_profile_job(spark, base, _out(spark, "user_profile_job", base))
+
+
+def session_extract_job(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.session_extract_job(spark, base, _out(spark, "session_extract_job", base)).select(
+        "session_id", "user_id", "trip_id"
+    )
+
+
+def enriched_profile_job(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.enriched_profile_job(spark, base, _out(spark, "enriched_profile_job", base))
+
+
+def profile_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.profile_csv_roundtrip(spark, base, _out(spark, "profile_csv_roundtrip", base))
+
+
+def segment_report_job(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.segment_report_job(spark, base, _out(spark, "segment_report_job", base))
+
+
+def perk_assignment_job(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.perk_assignment_job(spark, base, _out(spark, "perk_assignment_job", base))
+
+
+def raw_ingest_validate(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.raw_ingest_validate(spark, base, _out(spark, "raw_ingest_validate", base))
+
+
+# -- streams (the session table's folder is the feed) ------------------------------
+def sessions_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.streaming import sessions
+
+    out = _out(spark, "sessions_stream_ingest", base)
+    return sessions.sessions_stream_ingest(spark, base, f"{out}/store", f"{out}/checkpoint")
+
+
+def active_user_cohort_stream(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.streaming import sessions
+
+    out = _out(spark, "active_user_cohort_stream", base)
+    return sessions.active_user_cohort_stream(spark, base, f"{out}/counts", f"{out}/checkpoint")
+
+
+def user_latest_session_stream(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.streaming import sessions
+
+    out = _out(spark, "user_latest_session_stream", base)
+    return sessions.user_latest_session_stream(spark, base, f"{out}/latest", f"{out}/checkpoint")
+
+
+def user_profile_stream(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans.refresh import ProfileStore
+    from journeylens.streaming import sessions
+
+    out = _out(spark, "user_profile_stream", base)
+    tables = SiteTables.read(spark, base)
+    store = ProfileStore(spark, f"{out}/store", tables.users, tables.flights, tables.hotels)
+    return sessions.user_profile_stream(spark, base, store, f"{out}/checkpoint")
