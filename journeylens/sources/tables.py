@@ -23,12 +23,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def distinct_sessions(sessions: DataFrame) -> DataFrame:
     """One row per session_id.
 
-    Re-delivered sessions are exact copies, so keeping any one row per id is
-    exact.  The de-duplication is an aggregate keyed by session_id, so each map
-    task collapses its own copies before the shuffle and even a session
-    delivered millions of times moves only one row per task.
+    Re-delivered sessions are exact copies (rows sharing a session_id are
+    identical), so dropping duplicate rows is exact.  Whole-row ``distinct``
+    plans as a hash aggregate with every column as key -- keeping "any row per
+    session_id" would need a sort-based aggregate over the string columns.
+    Each map task collapses its own copies before the shuffle, so even a
+    session delivered millions of times moves one row per task.
     """
-    return sessions.dropDuplicates(["session_id"])
+    return sessions.distinct()
 
 
 @dataclass(frozen=True)
