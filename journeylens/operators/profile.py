@@ -139,11 +139,10 @@ def all_user_metrics(tables: SiteTables, since: dt.datetime) -> DataFrame:
     return with_user_metrics(user_activity(rows, since))
 
 
-def cohort_metrics(tables: SiteTables, params: SegmentationParams) -> DataFrame:
-    """Metrics of the active cohort: users with a users row and more than
-    ``params.more_than`` sessions since ``params.since``, with their user attributes."""
-    metrics = all_user_metrics(tables, params.since).filter(F.col("sessions_since") > params.more_than)
-    users = tables.users.select(
+def cohort_from_metrics(metrics: DataFrame, users: DataFrame, more_than: int) -> DataFrame:
+    """Rows of ``all_user_metrics`` for the active cohort (more than ``more_than``
+    sessions since the cutoff and a users row), with the user attributes."""
+    attributes = users.select(
         "user_id",
         "birthdate",
         F.coalesce("gender", F.lit("")).alias("gender"),
@@ -154,7 +153,13 @@ def cohort_metrics(tables: SiteTables, params: SegmentationParams) -> DataFrame:
         "home_airport_lat",
         "home_airport_lon",
     )
-    return metrics.join(users, "user_id", "inner")
+    return metrics.filter(F.col("sessions_since") > more_than).join(attributes, "user_id", "inner")
+
+
+def cohort_metrics(tables: SiteTables, params: SegmentationParams) -> DataFrame:
+    """Metrics of the active cohort: users with a users row and more than
+    ``params.more_than`` sessions since ``params.since``, with their user attributes."""
+    return cohort_from_metrics(all_user_metrics(tables, params.since), tables.users, params.more_than)
 
 
 def hotel_ads_bounds(metrics: DataFrame) -> DataFrame:

@@ -39,14 +39,19 @@ class SegmentationRun:
 
     # -- profile -------------------------------------------------------------
     @cached_property
-    def cohort_metrics(self) -> DataFrame:
-        """Cohort users with all raw metrics and user attributes.
+    def all_metrics(self) -> DataFrame:
+        """Per-user metrics of every user with sessions, from one pass over the sessions.
 
-        Checkpointed: it is one row per active user (far smaller than the
-        sessions it summarises) and every later stage reads it several times,
-        for cohort-wide bounds and for the per-user columns.
+        Checkpointed: it is one row per user (far smaller than the sessions it
+        summarises) and the cohort, the cohort-wide bounds and the scoring of
+        users outside the cohort all read it.
         """
-        return materialize(profile.cohort_metrics(self.tables, self.params))
+        return materialize(profile.all_user_metrics(self.tables, self.params.since))
+
+    @cached_property
+    def cohort_metrics(self) -> DataFrame:
+        """Cohort users with all raw metrics and user attributes."""
+        return profile.cohort_from_metrics(self.all_metrics, self.tables.users, self.params.more_than)
 
     @cached_property
     def profile_stage(self) -> DataFrame:
@@ -152,7 +157,7 @@ class SegmentationRun:
         """Users with sessions but outside the cohort, scored with the cohort's
         scaling constants and the fitted centroids."""
         p = self.params
-        metrics = profile.all_user_metrics(self.tables, p.since).filter(F.col("sessions_since") <= p.more_than)
+        metrics = self.all_metrics.filter(F.col("sessions_since") <= p.more_than)
         users = self.tables.users.select("user_id", "birthdate", "home_airport_lat", "home_airport_lon")
         outsiders = metrics.join(users, "user_id")
         hotel = profile.with_hotel_hunter_index(outsiders, profile.hotel_ads_bounds(self.cohort_metrics))
