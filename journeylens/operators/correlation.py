@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,31 +11,36 @@ from pyspark.sql import functions as F
 def feature_correlation(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Long-form correlation matrix: feature_a, feature_b, corr for every ordered pair.
 
-    All co-moments come from one aggregate pass.  A constant column has no
-    correlation (NULL); the diagonal is exactly 1 otherwise and values are
-    clamped to [-1, 1] against rounding.
+    MLlib's ``Correlation.corr`` accumulates the covariance matrix in one
+    distributed tree aggregate with precompiled code; only the
+    features x features matrix reaches the driver.  A constant column (zero
+    population deviation) has no correlation (NULL); the diagonal is exactly
+    1 otherwise and values are clamped to [-1, 1] against rounding.
     """
-    aggs = []
-    for i, a in enumerate(columns):
-        aggs.append(F.stddev_pop(a).alias(f"__sd_{i}"))
-        for j in range(i + 1, len(columns)):
-            aggs.append(F.covar_pop(a, columns[j]).alias(f"__cov_{i}_{j}"))
-    stats = df.agg(*aggs)
-    entries = []
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.stat import Correlation
+
+    spark = df.sparkSession
+    data = df.select(*[F.col(c).cast("double") for c in columns]).na.drop()
+    deviations = data.agg(*[F.stddev_pop(c).alias(c) for c in columns]).first()
+    rows = []
+    if deviations is not None and data.limit(2).count() > 1:
+        vectors = VectorAssembler(inputCols=list(columns), outputCol="__features").transform(data)
+        matrix = Correlation.corr(vectors, "__features", "pearson").first()[0].toArray()
+    else:
+        matrix = None
     for i, a in enumerate(columns):
         for j, b in enumerate(columns):
-            sd_i, sd_j = F.col(f"__sd_{i}"), F.col(f"__sd_{j}")
-            if i == j:
-                value = F.when(sd_i > 0, F.lit(1.0))
+            varies = deviations is not None and (deviations[a] or 0) > 0 and (deviations[b] or 0) > 0
+            if not varies or matrix is None:
+                value = None
+            elif i == j:
+                value = 1.0
             else:
-                lo, hi = min(i, j), max(i, j)
-                raw = F.when((sd_i > 0) & (sd_j > 0), F.col(f"__cov_{lo}_{hi}") / (sd_i * sd_j))
-                # least/greatest skip NULLs, so clamp only a defined value.
-                value = F.when(raw.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), raw)))
-            entries.append(
-                F.struct(F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), value.cast("double").alias("corr"))
-            )
-    return stats.select(F.inline(F.array(*entries)))
+                raw = float(matrix[i][j])
+                value = None if math.isnan(raw) else min(1.0, max(-1.0, raw))
+            rows.append((a, b, value))
+    return spark.createDataFrame(rows, "feature_a string, feature_b string, corr double")
 
 
 def high_correlation_pairs(corr: DataFrame, columns: tuple[str, ...], threshold: float) -> DataFrame:
