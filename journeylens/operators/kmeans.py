@@ -18,6 +18,7 @@ state is carried between steps and the lineage never grows.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -184,20 +185,27 @@ def kmeans_restarts(
         mean = data.agg(*[F.avg(c).alias(c) for c in columns]).first()
         return [[float(mean[c]) for c in columns]]
     vectors = VectorAssembler(inputCols=list(columns), outputCol="__features").transform(data).select("__features").persist()
-    best = None
-    for seed in range(restarts):
-        model = KMeans(k=k_eff, seed=seed, maxIter=max_iter, featuresCol="__features", tol=0.0).fit(vectors)
-        cost = model.summary.trainingCost
-        if best is None or cost < best[0]:
-            best = (cost, [list(map(float, c)) for c in model.clusterCenters()])
+
+    def fit(seed: int) -> tuple[float, int, list[list[float]]]:
+        # MLlib only chooses the starting centroids; the Lloyd refinement below
+        # reaches the exact fixed point, so MLlib's default tolerance suffices.
+        model = KMeans(k=k_eff, seed=seed, maxIter=max_iter, featuresCol="__features", tol=1e-4).fit(vectors)
+        return model.summary.trainingCost, seed, [list(map(float, c)) for c in model.clusterCenters()]
+
+    # Restarts are independent jobs; submitting them from several threads lets
+    # Spark interleave their small stages instead of running them one by one.
+    with ThreadPoolExecutor(max_workers=max(1, min(restarts, 4))) as pool:
+        fits = list(pool.map(fit, range(restarts)))
     vectors.unpersist()
+    best = min(fits, key=lambda f: (f[0], f[1]))
+    best = (best[0], best[2])
     centroids: Centroids = best[1] + [None] * (k_eff - len(best[1]))
     if any(c is None for c in centroids):
         filled = [c for c in centroids if c is not None]
         centroids = filled + [filled[0]] * (k_eff - len(filled))
     for _ in range(k_eff):
-        fit = lloyd(data, columns, centroids, max_assignments=300)
-        centroids = fit.centroids
+        refined = lloyd(data, columns, centroids, max_assignments=300)
+        centroids = refined.centroids
         reseeded = _reseed_empty(data, columns, centroids)
         if reseeded is None:
             break
