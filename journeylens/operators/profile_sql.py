@@ -117,3 +117,18 @@ SELECT m.user_id, u.birthdate, coalesce(u.gender, '') AS gender, u.married, u.ha
   scaled_hotel_ads * hotel_discount_proportion * average_hotel_discount AS hotel_hunter_index
 FROM m JOIN users u ON u.user_id = m.user_id
 """
+
+# Age in whole 365.25-day years and days since the last session, as of 2023-08-08 00:00.
+USER_AGE_RECENCY_SQL = PROFILE_METRICS_SQL + """
+SELECT m.user_id,
+  CAST(floor(date_diff('second', CAST(u.birthdate AS TIMESTAMP), TIMESTAMP '2023-08-08 00:00:00') / 31557600.0) AS BIGINT)
+    AS age,
+  CAST(date_diff('day', m.latest_session, DATE '2023-08-08') AS BIGINT) AS days_since_last_session
+FROM m JOIN users u ON u.user_id = m.user_id
+"""
+
+COHORT_MEAN_AGE_SQL = """
+SELECT count(age) AS users_with_age, avg(age) AS mean_age FROM (
+""" + USER_AGE_RECENCY_SQL + """
+)
+"""

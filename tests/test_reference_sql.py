@@ -21,9 +21,18 @@ CASES = [
     ("hotel_hunter_index", profile_sql.HOTEL_HUNTER_INDEX_SQL, ["user_id"]),
     ("user_profile", profile_sql.USER_PROFILE_SQL, ["user_id"]),
     ("perk_catalog_normalized", perks.PERK_CATALOG_NORMALIZED_SQL, ["id"]),
+    ("user_age_recency", profile_sql.USER_AGE_RECENCY_SQL, ["user_id"]),
+    ("cohort_mean_age", profile_sql.COHORT_MEAN_AGE_SQL, ["users_with_age"]),
+    ("session_trip_page", detail.SESSION_TRIP_PAGE_SQL, ["session_id"]),
 ]
 
 
+def test_page_rows_follow_the_extract_order(spark, sf001):
+    page = catalog.session_trip_page(spark, sf001).select("user_id", "session_id").collect()
+    keys = [(r.user_id, r.session_id.encode()) for r in page]
+    assert keys == sorted(keys)
+
+
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
 def test_matches_reference_sql(spark, sf001, name, sql, key):
     result = getattr(catalog, name)(spark, sf001)
