@@ -1,7 +1,7 @@
 """Shortest distance between two points on the WGS-84 ellipsoid, as a Spark column.
 
-The inverse geodesic problem is solved on the auxiliary sphere (Vincenty,
-Survey Review 1975, series for the longitude and length corrections).  Instead
+The inverse geodesic problem is solved on the auxiliary sphere with
+Vincenty's 1975 series for the longitude and length corrections.  Instead
 of Vincenty's fixed-point iteration on the sphere longitude, which fails to
 converge for nearly antipodal points, the start azimuth is found by bisection
 (the approach of Karney, J. Geodesy 2013): after putting the two points in a

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from journeylens.operators import cohort, detail, perks, profile_sql
@@ -42,9 +44,7 @@ def test_matches_reference_sql(spark, sf001, name, sql, key):
 @pytest.mark.parametrize("name,sql,key", CASES[:4] + CASES[10:11], ids=[c[0] for c in CASES[:4] + CASES[10:11]])
 def test_matches_reference_sql_on_odd_rows(spark, data_root, name, sql, key):
     """The odd copy of the tables carries NULLs, repeated rows and repeated keys."""
-    import os
-
-    odd = os.path.join(data_root, "..", "odd") if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd tables next to the scale folders")
     result = getattr(catalog, name)(spark, odd)
