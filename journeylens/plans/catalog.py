@@ -137,24 +137,34 @@ def kmeans_segments_mllib(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).clusters_mllib
 
 
-def kmeans_elbow(spark: SparkSession, base: str) -> DataFrame:
+def _elbow(spark: SparkSession, base: str, fit_centroids) -> DataFrame:
+    """Inertia for each k of the sweep.  The fits are independent, so they are
+    submitted from a few threads and Spark interleaves their small jobs."""
+    from concurrent.futures import ThreadPoolExecutor
+
     run = _run(spark, base)
     data, cols = run.clustering_input, run.z_columns
-    rows = []
-    for k in DEFAULTS.elbow_ks:
-        fit = kmeans.kmeans_fixed_seeds(data, cols, k, DEFAULTS.max_assignments)
-        rows.append((k, kmeans.inertia(data, cols, fit.centroids)))
+
+    def one(k: int) -> tuple[int, float]:
+        return k, kmeans.inertia(data, cols, fit_centroids(data, cols, k))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(one, DEFAULTS.elbow_ks))
     return spark.createDataFrame(rows, "k int, inertia double")
 
 
+def kmeans_elbow(spark: SparkSession, base: str) -> DataFrame:
+    return _elbow(
+        spark, base, lambda data, cols, k: kmeans.kmeans_fixed_seeds(data, cols, k, DEFAULTS.max_assignments).centroids
+    )
+
+
 def kmeans_elbow_mllib(spark: SparkSession, base: str) -> DataFrame:
-    run = _run(spark, base)
-    data, cols = run.clustering_input, run.z_columns
-    rows = []
-    for k in DEFAULTS.elbow_ks:
-        centroids = kmeans.kmeans_restarts(data, cols, k, DEFAULTS.restarts, DEFAULTS.max_assignments)
-        rows.append((k, kmeans.inertia(data, cols, centroids)))
-    return spark.createDataFrame(rows, "k int, inertia double")
+    return _elbow(
+        spark,
+        base,
+        lambda data, cols, k: kmeans.kmeans_restarts(data, cols, k, DEFAULTS.restarts, DEFAULTS.max_assignments),
+    )
 
 
 def segment_assign_new_users(spark: SparkSession, base: str) -> DataFrame:
