@@ -11,8 +11,8 @@ A batch of new session rows is applied in four steps:
    and the cohort-wide hotel scaling (every row is rescaled when the bounds
    move).
 
-Work per batch grows with the touched users' sessions and the per-user table,
-not with the whole session history.
+Apart from one scan of the stored sessions, work per batch grows with the
+touched users' sessions and the per-user table, not with the whole history.
 """
 
 from __future__ import annotations
@@ -73,7 +73,12 @@ class ProfileStore:
     def apply(self, batch: DataFrame) -> DataFrame:
         """Apply one batch of session rows and return the refreshed profile."""
         stored = self.stored_sessions()
-        new = materialize(distinct_sessions(batch).join(stored.select("session_id"), "session_id", "left_anti"))
+        incoming = distinct_sessions(batch)
+        # Copies carry the same user_id, so only the stored sessions of the
+        # batch's users can repeat one of its sessions.
+        batch_users = incoming.select("user_id").distinct()
+        candidates = stored.select("user_id", "session_id").join(batch_users, "user_id", "left_semi")
+        new = materialize(incoming.join(candidates, ["user_id", "session_id"], "left_anti"))
         if new.limit(1).count():
             new.write.mode("append").parquet(self.sessions_path)
         touched = new.select("user_id").distinct()
