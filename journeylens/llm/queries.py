@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeylens.llm import byte_bpe, language_id, simhash_dedup, substring_dedup, token_counts
+from journeylens.llm import byte_bpe, language_id, sharding, simhash_dedup, substring_dedup, token_counts, topk_search
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -57,3 +57,19 @@ def document_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     left = substring_dedup.remove_repeats(docs, width=20)
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"\s+", " "))  # ASCII white space only
     return left.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def document_shards(spark: SparkSession, base: str) -> DataFrame:
+    """Eight shards of nearly equal bytes, so that training workers finish together."""
+    placed = sharding.assign_shards(_table(spark, base, "documents").select("doc_id", "text"), shards=8)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """The 5 best matches of every 50th embedding among all others, by inner product of 8-bit steps."""
+    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
+    vectors = _table(spark, base, "embeddings").where(finite).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    return topk_search.top_k(vectors, vectors.where("id % 50 = 0"), k=5)
