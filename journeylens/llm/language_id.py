@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
+from journeylens.llm.sampling import sample_each
 from journeylens.llm.textarrays import extend, row_chunks, text_buffers
 
 UNDETERMINED = "und"
@@ -92,14 +93,8 @@ def learn_profiles(
     frequent n-grams no longer moves.
     """
     rows = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
-    shares = rows.groupBy(F.col(lang).alias("language")).agg((sample_per_language / F.count(F.lit(1))).alias("share"))
-    chance = F.pmod(F.xxhash64(F.col(key), F.lit("profile sample")), F.lit(1 << 30)) / float(1 << 30)
-    sample = (
-        rows.select(F.col(lang).alias("language"), F.col(text).alias("text"), chance.alias("chance"))
-        .join(F.broadcast(shares), "language")  # one row for each language
-        .where("chance < share")
-        .select("language", "text")
-    )
+    rows = rows.select(F.col(lang).alias("language"), F.col(text).alias("text"), F.col(key).alias("key"))
+    sample = sample_each(rows, "language", F.col("key"), sample_per_language).select("language", "text")
 
     def count(batches):
         for batch in batches:

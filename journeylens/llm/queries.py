@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeylens.llm import byte_bpe, language_id, sharding, simhash_dedup, substring_dedup, token_counts, topk_search
+from journeylens.llm import (
+    byte_bpe,
+    decontamination,
+    language_id,
+    license_scan,
+    sharding,
+    simhash_dedup,
+    substring_dedup,
+    token_counts,
+    topk_search,
+    toxicity,
+)
 
 
 def _table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -73,3 +84,21 @@ def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
     vectors = _table(spark, base, "embeddings").where(finite).select(F.col("vec_id").alias("id"), steps.alias("vector"))
     return topk_search.top_k(vectors, vectors.where("id % 50 = 0"), k=5)
+
+
+def document_licenses(spark: SparkSession, base: str) -> DataFrame:
+    """The licences that every document names or quotes, to keep unusable ones out of training."""
+    return license_scan.scan_licenses(_table(spark, base, "documents").select("doc_id", "text"))
+
+
+def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
+    """Documents that hold a benchmark item, whether as it is or with other numbers, names or units."""
+    return decontamination.find_leaks(_table(spark, base, "documents"), _table(spark, base, "benchmark"))
+
+
+def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
+    """How toxic every document is, by a model fitted on labelled ones."""
+    docs = _table(spark, base, "documents").select("doc_id", "text")
+    labels = _table(spark, base, "labels").select("doc_id", "toxic")
+    model = toxicity.learn_severity(docs.join(labels, "doc_id"))
+    return toxicity.grade_severity(docs, model, carry=["doc_id"])

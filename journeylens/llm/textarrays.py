@@ -35,6 +35,7 @@ def byte_table(members: bytes, invert: bool = False) -> np.ndarray:
 
 
 NOT_WHITE = byte_table(WHITE_SPACE, invert=True)
+WORD_BYTES = byte_table(bytes(b for b in range(256) if b > 127 or bytes([b]).isalnum()))
 LOWER_A_Z = np.frombuffer(bytes(range(256)).lower(), dtype=np.uint8)  # ASCII letters only
 
 
