@@ -174,8 +174,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     keys come last.  Runs are compared by 96 bits of hashes.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    # enough blocks for an even spread over the shuffle's partitions, and none too large for a task
-    blocks = max(3 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
+    # Enough of both for an even spread over the shuffle's partitions, and none too large for a task.
+    # A block sends a row to every group, so there are fewer groups: they hold less than the texts.
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    blocks = max(2 * partitions, -(-size // BLOCK_BYTES))
+    groups = max(partitions, blocks // 4)
     kept = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
     block_of = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
     source = docs.select(*[F.col(f"`{c}`") for c in kept], block_of.alias("_block"))
@@ -186,11 +189,11 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
         return table["_block"][0].as_py()
 
     def first_pass(table: pa.Table) -> pa.Table:
-        return _short_prefixes(_Block(table, key, text).passages(width), number(table), blocks)
+        return _short_prefixes(_Block(table, key, text).passages(width), number(table), groups)
 
     def second_pass(table: pa.Table, answers: pa.Table) -> pa.Table:
         shared = _flat(answers["prefixes"]).view(np.uint64)
-        return _long_prefixes(_Block(table, key, text).passages(width), shared, number(table), blocks, width)
+        return _long_prefixes(_Block(table, key, text).passages(width), shared, number(table), groups, width)
 
     def third_pass(table: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(table, key, text)
