@@ -26,7 +26,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField
 from journeylens.llm.pair_merging import PairMerger, look_up
 from journeylens.llm.textarrays import extend, ragged, row_chunks, text_buffers
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 BLOCK = 256  # characters that one lane of the scan walks through
 
 # Character classes.  White space counts by what follows it: only its last

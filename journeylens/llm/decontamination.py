@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from journeylens.llm.textarrays import LOWER_A_Z, WORD_BYTES, byte_table, row_chunks, span_hashes, text_buffers, window_hashes, word_spans
+from journeylens.llm.textarrays import LOWER_A_Z, WORD_BYTES, bound_batches, byte_table, row_chunks, span_hashes, text_buffers, window_hashes, word_spans
 
 # after a number these count as its unit
 UNITS = (
@@ -105,6 +105,7 @@ def _windows(texts: DataFrame, width: int, wanted: np.ndarray | None = None) ->
                     names=["id", "row", "window", "at", "slots", "total"],
                 )
 
+    bound_batches(texts)
     return texts.mapInArrow(cut, "id long, row long, window long, at long, slots array<long>, total long")
 
 

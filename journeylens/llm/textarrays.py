@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-CHUNK_BYTES = 1 << 22  # of text worked on at once: small enough for the caches
+CHUNK_BYTES = 1 << 20  # of text worked on at once: small enough for the caches
+BATCH_BYTES = 1 << 23  # of text handed to a Python worker at once
 
 # space, tab, line feed, vertical tab, form feed, carriage return
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -128,6 +129,17 @@ def row_sums(values: np.ndarray, before: np.ndarray) -> np.ndarray:
     return np.diff(total[before])
 
 
+def bound_batches(docs: DataFrame) -> None:
+    """Has the session hand texts to Python in batches of ``BATCH_BYTES`` at most, unless it has a setting of its own.
+
+    By default a batch has 10,000 rows, which for long texts is more than a
+    worker should hold several times over.
+    """
+    conf, name = docs.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(name, None) is None:
+        conf.set(name, str(BATCH_BYTES))
+
+
 def extend(
     docs: DataFrame,
     text: str,
@@ -141,6 +153,7 @@ def extend(
     needed saves its way through Python.  A carried column with the name of a
     new one gives way to it.
     """
+    bound_batches(docs)
     new = {f.name.lower() for f in fields}
     kept = [c for c in (docs.columns if carry is None else carry) if c.lower() not in new]
     read = kept if text in kept else [*kept, text]

@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, LongType, StructField
 from journeylens.llm.pair_merging import PairMerger, look_up
 from journeylens.llm.textarrays import extend, row_chunks, row_sums, text_buffers
 
-CACHED_PIECES = 400_000
+CACHED_PIECES = 200_000
 BLANK = "▁"  # stands for a space in the vocabulary
 
 
