@@ -22,7 +22,7 @@ def perk_catalog_normalized(perks: DataFrame) -> DataFrame:
     return perks.select(
         F.col("perk_id").alias("id"),
         "cluster",
-        F.trim("perk_name").alias("name"),
+        F.regexp_replace("perk_name", r"^\s+|\s+$", "").alias("name"),
         F.format_string("PK%d", F.col("perk_id") + PERK_CODE_BASE).alias("perk_code"),
         F.concat(F.upper(F.substring(category, 1, 1)), F.lower(F.substring(category, 2, 1 << 20))).alias("category"),
         _yes_no("flights"),

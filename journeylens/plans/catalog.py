@@ -8,6 +8,8 @@ several results or to change parameters.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from journeylens.operators import cohort, correlation, detail, distance, features, kmeans, perks, profile, segments
@@ -285,6 +287,12 @@ def perk_assignment_job(spark: SparkSession, base: str) -> DataFrame:
     return jobs.perk_assignment_job(spark, base, _out(spark, "perk_assignment_job", base))
 
 
+def segment_feature_matrix(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.segment_feature_matrix(_run(spark, base))
+
+
 def raw_ingest_validate(spark: SparkSession, base: str) -> DataFrame:
     from journeylens.plans import jobs
 
@@ -292,32 +300,42 @@ def raw_ingest_validate(spark: SparkSession, base: str) -> DataFrame:
 
 
 # -- streams (the session table's folder is the feed) ------------------------------
+def _feed(base: str) -> str:
+    """The session table, be it a file or a folder; a stream takes a single file only as a pattern."""
+    return f"{base}/sessions.parque[t]"
+
+
+def _stream_run(spark: SparkSession, job: str, base: str) -> str:
+    """A folder for this run alone, as the checkpoint of another would hide changed input."""
+    return f"{_out(spark, job, base)}/{uuid.uuid4().hex}"
+
+
 def sessions_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     from journeylens.streaming import sessions
 
-    out = _out(spark, "sessions_stream_ingest", base)
-    return sessions.sessions_stream_ingest(spark, base, f"{out}/store", f"{out}/checkpoint")
+    out = _stream_run(spark, "sessions_stream_ingest", base)
+    return sessions.sessions_stream_ingest(spark, _feed(base), f"{out}/store", f"{out}/checkpoint")
 
 
 def active_user_cohort_stream(spark: SparkSession, base: str) -> DataFrame:
     from journeylens.streaming import sessions
 
-    out = _out(spark, "active_user_cohort_stream", base)
-    return sessions.active_user_cohort_stream(spark, base, f"{out}/counts", f"{out}/checkpoint")
+    out = _stream_run(spark, "active_user_cohort_stream", base)
+    return sessions.active_user_cohort_stream(spark, _feed(base), f"{out}/counts", f"{out}/checkpoint")
 
 
 def user_latest_session_stream(spark: SparkSession, base: str) -> DataFrame:
     from journeylens.streaming import sessions
 
-    out = _out(spark, "user_latest_session_stream", base)
-    return sessions.user_latest_session_stream(spark, base, f"{out}/latest", f"{out}/checkpoint")
+    out = _stream_run(spark, "user_latest_session_stream", base)
+    return sessions.user_latest_session_stream(spark, _feed(base), f"{out}/latest", f"{out}/checkpoint")
 
 
 def user_profile_stream(spark: SparkSession, base: str) -> DataFrame:
     from journeylens.plans.refresh import ProfileStore
     from journeylens.streaming import sessions
 
-    out = _out(spark, "user_profile_stream", base)
+    out = _stream_run(spark, "user_profile_stream", base)
     tables = SiteTables.read(spark, base)
     store = ProfileStore(spark, f"{out}/store", tables.users, tables.flights, tables.hotels)
-    return sessions.user_profile_stream(spark, base, store, f"{out}/checkpoint")
+    return sessions.user_profile_stream(spark, _feed(base), store, f"{out}/checkpoint")

@@ -108,13 +108,15 @@ def segment_report(run: SegmentationRun) -> DataFrame:
 
 def segment_feature_matrix(run: SegmentationRun) -> DataFrame:
     """Mean z-score of each feature (rows) per segment name (columns): the
-    centroid table transposed for reading."""
+    centroid table transposed for reading.  Segments that share a name are told
+    apart by their number."""
     means = segments.segment_feature_means(run.zscores, run.clusters, run.z_columns)
     long = means.unpivot("cluster", list(run.z_columns), "feature", "mean_z")
-    named = long.join(F.broadcast(run.tribes.select("cluster", "tribe_name")), "cluster", "left").withColumn(
-        "segment", F.coalesce("tribe_name", F.concat(F.lit("cluster "), F.col("cluster").cast("string")))
-    )
-    return named.groupBy("feature").pivot("segment").agg(F.first("mean_z"))
+    names = {r.cluster: r.tribe_name for r in run.tribes.select("cluster", "tribe_name").collect()}  # one row per segment
+    clusters = sorted(r.cluster for r in means.select("cluster").collect())
+    matrix = long.groupBy("feature").pivot("cluster", clusters).agg(F.first("mean_z"))
+    labels = [names.get(c) or f"cluster {c}" for c in clusters]
+    return matrix.toDF("feature", *[n if labels.count(n) == 1 else f"{n} ({c})" for n, c in zip(labels, clusters)])
 
 
 def segment_report_job(spark: SparkSession, base: str, out: str, params: SegmentationParams = DEFAULTS) -> DataFrame:
@@ -126,7 +128,7 @@ def segment_report_job(spark: SparkSession, base: str, out: str, params: Segment
 def perk_assignment_job(spark: SparkSession, base: str, out: str, params: SegmentationParams = DEFAULTS) -> DataFrame:
     """Bring the stored user-perk table in line with the current segmentation.
 
-    Offers still valid stay, new ones are inserted and offers of a user's old
+    Offers still valid stay, in their current wording, new ones are inserted and offers of a user's old
     cluster (or of users no longer clustered) are deleted, keyed by
     (user_id, perk_id).  The merged table is checkpointed before it replaces
     the stored one, so the write never reads the files it overwrites.  Returns
@@ -140,16 +142,11 @@ def perk_assignment_job(spark: SparkSession, base: str, out: str, params: Segmen
     stored = read_if_present(spark, path, schemas.USER_PERKS)
     if stored is None:
         stored = spark.createDataFrame([], schemas.USER_PERKS)
-    kept = stored.join(offers.select(*key), key, "left_semi")
-    inserted = offers.join(stored.select(*key), key, "left_anti")
-    merged = materialize(kept.unionByName(inserted))
-    log.info(
-        "user perks: %d kept, %d inserted, %d deleted",
-        kept.count(),
-        inserted.count(),
-        stored.join(offers.select(*key), key, "left_anti").count(),
-    )
-    return _write(merged, path)
+    # Every row comes from the current offers, so a renamed perk reaches stored ones too.
+    merged = materialize(offers.join(stored.select(*key, F.lit(True).alias("known")), key, "left"))
+    kept, total = merged.agg(F.count("known"), F.count(F.lit(1))).first()
+    log.info("user perks: %d kept, %d inserted, %d deleted", kept, total - kept, stored.count() - kept)
+    return _write(merged.select(*offers.columns), path)
 
 
 def raw_ingest_validate(spark: SparkSession, base: str, out: str) -> DataFrame:

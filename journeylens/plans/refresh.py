@@ -70,6 +70,13 @@ class ProfileStore:
         found = self._read_or_empty(self.sessions_path, schemas.SESSIONS)
         return found if found is not None else self.spark.createDataFrame([], schemas.SESSIONS)
 
+    def complete_metrics(self) -> DataFrame | None:
+        """The stored metrics, or None if there are none or a stop cut their writing short."""
+        done = self.spark._jvm.org.apache.hadoop.fs.Path(self.metrics_path, "_SUCCESS")
+        if not done.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(done):
+            return None
+        return self.spark.read.parquet(self.metrics_path)
+
     def apply(self, batch: DataFrame) -> DataFrame:
         """Apply one batch of session rows and return the refreshed profile."""
         stored = self.stored_sessions()
@@ -81,11 +88,13 @@ class ProfileStore:
         new = materialize(incoming.join(candidates, ["user_id", "session_id"], "left_anti"))
         if new.limit(1).count():
             new.write.mode("append").parquet(self.sessions_path)
-        touched = new.select("user_id").distinct()
+        # All users of the batch, not only those with new sessions: after a stop
+        # the sessions may be stored already while the metrics are not.
+        previous = self.complete_metrics()
+        touched = batch_users if previous is not None else self.stored_sessions().select("user_id").distinct()
         all_sessions = self.stored_sessions()
         tables = SiteTables(self.users, all_sessions.join(touched, "user_id", "left_semi"), self.flights, self.hotels)
         recomputed = profile.all_user_metrics(tables, self.params.since)
-        previous = self._read_or_empty(self.metrics_path, None)
         if previous is None:
             merged = recomputed
         else:

@@ -33,11 +33,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB_PROVIDER)
 
 
-def session_feed(spark: SparkSession, folder: str, file_glob: str = "sessions*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Session rows arriving as Parquet files in ``folder``, under the declared schema."""
+def session_feed(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+    """Session rows arriving as Parquet files in ``folder``, whatever their names, under the declared schema.
+
+    A pattern that matches one file reads that file.
+    """
     return (
         spark.readStream.schema(schemas.SESSIONS)
-        .option("pathGlobFilter", file_glob)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(folder)
     )
@@ -78,7 +80,7 @@ def running_session_counts(feed: DataFrame, since: dt.datetime, table: str, chec
 
     Copies count once however far apart they arrive.  After each micro-batch
     the per-user table at ``table`` is replaced by the current counts (one row
-    per user), so readers always see a consistent snapshot.
+    per user), so a reader that starts between batches sees all users.
     """
     use_rocksdb_state(feed.sparkSession)
     counts = (
