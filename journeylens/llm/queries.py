@@ -100,5 +100,5 @@ def document_toxicity(spark: SparkSession, base: str) -> DataFrame:
     """How toxic every document is, by a model fitted on labelled ones."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
     labels = _table(spark, base, "labels").select("doc_id", "toxic")
-    model = toxicity.learn_severity(docs.join(labels, "doc_id"))
+    model = toxicity.learn_severity(docs, labels)
     return toxicity.grade_severity(docs, model, carry=["doc_id"])

@@ -119,7 +119,8 @@ def _fit(row: np.ndarray, column: np.ndarray, value: np.ndarray, grade: np.ndarr
 
 
 def learn_severity(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
     text: str = "text",
     toxic: str = "toxic",
     key: str = "doc_id",
@@ -127,7 +128,7 @@ def learn_severity(
     sample_per_label: int = 4000,
     features: int = 2000,
 ) -> SeverityModel:
-    """A model from texts labelled toxic (1) or not (0); rows without a label are left out.
+    """A model from the texts that ``labels`` calls toxic (1) or not (0) by their ``key``; null labels are left out.
 
     It learns from about ``sample_per_label`` texts of each label, copies left out
     so that their chance words don't look telling.  As the labels
@@ -135,8 +136,10 @@ def learn_severity(
     telling words they have; clean texts are grade 0.  Without texts of both
     labels nothing can be learned and every text gets severity 0.
     """
-    rows = labelled.where(F.col(toxic).isNotNull()).select(F.col(text).alias("text"), (F.col(toxic) > 0).alias("toxic"), F.col(key).alias("key"))
-    sample = sample_each(rows, "toxic", F.col("key"), sample_per_label).dropDuplicates(["text", "toxic"]).persist()
+    rows = labels.where(F.col(toxic).isNotNull()).select(F.col(key).alias("key"), (F.col(toxic) > 0).alias("toxic"))
+    picked = F.broadcast(sample_each(rows, "toxic", F.col("key"), sample_per_label))  # of bounded size
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    sample = texts.join(picked, "key").dropDuplicates(["text", "toxic"]).persist()
     known, signs = _telling(sample, features, least=5.0)
     if not len(known):
         sample.unpersist()

@@ -125,7 +125,8 @@ def test_top_k_equals_brute_force(spark):
 def test_toxic_texts_get_higher_severity(spark):
     # invented insults mark the texts labelled toxic
     rows = [(i, f"plain text number {i} " + "you blorkhead " * (i % 4 if i % 2 else 0), int(bool(i % 2))) for i in range(400)]
-    model = toxicity.learn_severity(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn_severity(labelled.select("doc_id", "text"), labelled.select("doc_id", "toxic"))
     asked = spark.createDataFrame([(1, "a plain text"), (2, "blorkhead " * 3), (3, None), (4, "")], "doc_id long, text string")
     got = {r.doc_id: r for r in toxicity.grade_severity(asked, model).collect()}
     assert got[2].toxic and not (got[1].toxic or got[3].toxic or got[4].toxic)
