@@ -9,20 +9,24 @@ lowest cluster id):
   with the lowest cost is refined with the same Lloyd steps so every user ends
   nearest the mean of its own cluster.
 
-Each Lloyd step is one aggregate over the checkpointed feature table grouped
-by cluster; only the k centroids (k x features doubles) reach the driver.  The
-previous assignment is recomputed from the previous centroids, so no per-user
-state is carried between steps and the lineage never grows.
+Each Lloyd step is one aggregate over the checkpointed feature table grouped by
+(model, cluster), so any number of models advance in one pass; only their
+centroids reach the driver.  A step also gathers a signature of each cluster's
+members.  Equal signatures in two steps mean that no assignment changed, so no
+per-user state is carried between steps and the lineage never grows.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from journeylens.functions.columns import all_not_null
 from journeylens.session import materialize
@@ -52,72 +56,74 @@ def complete_vectors(zscores: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 
 def clustering_input(zscores: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """``complete_vectors`` checkpointed (and kept in memory) for the iterative fit."""
-    return materialize(complete_vectors(zscores, columns)).persist()
+    """``complete_vectors`` checkpointed for the iterative fit."""
+    return materialize(complete_vectors(zscores, columns))
 
 
-def _centroid_matrix(centroids: Centroids) -> Column:
-    """All centroids as one constant array<array<double>> (NULL for a missing one).
-
-    A single array constant keeps the generated code identical from one Lloyd
-    step to the next, so it is compiled once."""
-    rows = [
-        F.lit(None).cast("array<double>") if c is None else F.array(*[F.lit(float(x)) for x in c])
-        for c in centroids
-    ]
-    return F.array(*rows)
+@contextmanager
+def in_memory(data: DataFrame) -> Iterator[DataFrame]:
+    """Keeps ``data`` cached while a fit iterates over it."""
+    data.persist()
+    try:
+        yield data
+    finally:
+        data.unpersist()
 
 
-def nearest(columns: tuple[str, ...], centroids: Centroids) -> tuple[Column, Column]:
-    """Column expressions for (cluster id, squared distance) of the nearest centroid.
+def nearest(centroids: Centroids) -> Column:
+    """A struct of ``distance_sq`` and ``cluster``, the id of the centroid nearest the packed feature array.
 
-    Reads the packed feature array.  Ties go to the lowest cluster id;
-    clusters without a centroid are skipped.
+    Ties go to the lowest cluster id; clusters without a centroid are skipped.
+    All centroids are one constant, written as text: it keeps the generated code
+    the same from one step to the next.
     """
+    rows = [f"struct({i} as id, array({', '.join(f'{float(x)!r}D' for x in c)}) as at)" for i, c in enumerate(centroids) if c is not None]
     vec = F.col(VECTOR)
-    dists = F.transform(
-        _centroid_matrix(centroids),
-        lambda c: F.aggregate(F.zip_with(vec, c, lambda x, y: (x - y) * (x - y)), F.lit(0.0), lambda acc, t: acc + t),
-    )
-    best = F.array_min(dists)
-    return (F.array_position(dists, best) - 1).cast("int"), best
+
+    def reach(c: Column) -> Column:
+        squares = F.zip_with(vec, c["at"], lambda x, y: (x - y) * (x - y))
+        return F.struct(F.aggregate(squares, F.lit(0.0), lambda acc, t: acc + t).alias("distance_sq"), c["id"].alias("cluster"))
+
+    return F.array_min(F.transform(F.expr(f"array({', '.join(rows)})"), reach))
 
 
-def lloyd(data: DataFrame, columns: tuple[str, ...], seeds: Centroids, max_assignments: int) -> KMeansFit:
-    """Lloyd iterations from ``seeds``: assign, re-centre, until assignments stop changing.
+def lloyd(data: DataFrame, columns: tuple[str, ...], seeds: list[Centroids], max_assignments: int) -> list[KMeansFit]:
+    """Lloyd iterations of one model per entry of ``seeds``: assign, re-centre, until assignments stop changing.
 
     An empty cluster keeps its centroid.  The returned centroids are those the
     final assignment was made with, so every user is nearest its own centroid.
     """
-    k = len(seeds)
-    prev: Centroids | None = None
-    cur = seeds
+    fits = [KMeansFit(centroids, 0, all(c is None for c in centroids)) for centroids in seeds]
+    moving = {m: (fit.centroids, None) for m, fit in enumerate(fits) if not fit.converged}
+    member = F.xxhash64("user_id")
     for step in range(1, max_assignments + 1):
-        cluster, _ = nearest(columns, cur)
-        cols = [cluster.alias("__c")]
-        if prev is not None:
-            prev_cluster, _ = nearest(columns, prev)
-            cols.append((prev_cluster != cluster).cast("int").alias("__changed"))
-        else:
-            cols.append(F.lit(1).alias("__changed"))
+        if not moving:
+            break
+        picks = [F.struct(F.lit(m).alias("model"), nearest(centroids)["cluster"].alias("cluster")) for m, (centroids, _) in moving.items()]
         stats = (
-            data.select(*cols, *columns)
-            .groupBy("__c")
-            .agg(F.count(F.lit(1)).alias("__n"), F.sum("__changed").alias("__moved"), *[F.sum(c).alias(c) for c in columns])
+            data.select("user_id", *columns, F.inline(F.array(*picks)))
+            .groupBy("model", "cluster")
+            .agg(
+                F.count(F.lit(1)).alias("__n"),
+                F.bit_xor(member).alias("__xor"),
+                F.sum(F.shiftrightunsigned(member, 33)).alias("__sum"),
+                *[F.sum(c).alias(c) for c in columns],
+            )
             .collect()
         )
-        moved = sum(r["__moved"] for r in stats)
-        log.debug("lloyd step %d: %d assignments changed", step, moved)
-        if prev is not None and moved == 0:
-            return KMeansFit(cur, step, True)
-        new: Centroids = list(cur)
-        for r in stats:
-            new[r["__c"]] = [r[c] / r["__n"] for c in columns]
-        prev, cur = cur, new
-        if step == max_assignments:
-            # Stopped by the cap: report the centroids of the last assignment.
-            return KMeansFit(prev, step, False)
-    return KMeansFit(cur, max_assignments, False)
+        log.debug("lloyd step %d: %d models under way", step, len(moving))
+        for m, (centroids, before) in list(moving.items()):
+            own = [r for r in stats if r["model"] == m]
+            members = {r["cluster"]: (r["__n"], r["__xor"], r["__sum"]) for r in own}
+            fits[m] = KMeansFit(centroids, step, members == before)
+            if members == before:
+                del moving[m]
+                continue
+            centred = list(centroids)
+            for r in own:
+                centred[r["cluster"]] = [r[c] / r["__n"] for c in columns]
+            moving[m] = (centred, members)
+    return fits
 
 
 def smallest_id_seeds(data: DataFrame, columns: tuple[str, ...], k: int) -> Centroids:
@@ -127,16 +133,17 @@ def smallest_id_seeds(data: DataFrame, columns: tuple[str, ...], k: int) -> Cent
     return seeds + [None] * (k - len(seeds))
 
 
-def assign(data: DataFrame, columns: tuple[str, ...], centroids: Centroids) -> DataFrame:
+def assign(data: DataFrame, centroids: Centroids) -> DataFrame:
     """user_id, cluster, distance_sq for every row of ``data``."""
     if all(c is None for c in centroids):
         return data.select("user_id", F.lit(None).cast("int").alias("cluster"), F.lit(None).cast("double").alias("distance_sq"))
-    cluster, dist = nearest(columns, centroids)
-    return data.select("user_id", cluster.cast("int").alias("cluster"), dist.cast("double").alias("distance_sq"))
+    return data.select("user_id", nearest(centroids).alias("__best")).select("user_id", "__best.cluster", "__best.distance_sq")
 
 
-def kmeans_fixed_seeds(data: DataFrame, columns: tuple[str, ...], k: int, max_assignments: int) -> KMeansFit:
-    return lloyd(data, columns, smallest_id_seeds(data, columns, k), max_assignments)
+def kmeans_fixed_seeds(data: DataFrame, columns: tuple[str, ...], ks: tuple[int, ...], max_assignments: int) -> list[KMeansFit]:
+    """One fit for each k of ``ks``, all advanced together."""
+    seeds = smallest_id_seeds(data, columns, max(ks))
+    return lloyd(data, columns, [seeds[:k] for k in ks], max_assignments)
 
 
 def with_cohort_rows(zscores: DataFrame, assigned: DataFrame) -> DataFrame:
@@ -144,23 +151,25 @@ def with_cohort_rows(zscores: DataFrame, assigned: DataFrame) -> DataFrame:
     return zscores.select("user_id").join(assigned, "user_id", "left")
 
 
-def inertia(data: DataFrame, columns: tuple[str, ...], centroids: Centroids) -> float:
-    _, dist = nearest(columns, centroids)
-    value = data.select(dist.alias("d")).agg(F.sum("d")).first()[0]
-    return float(value or 0.0)
+def inertias(data: DataFrame, models: list[Centroids]) -> list[float]:
+    """Sum of squared distances to the nearest centroid for each model, in one pass."""
+    sums = [
+        F.lit(0.0) if all(c is None for c in centroids) else F.sum(nearest(centroids)["distance_sq"]) for centroids in models
+    ]
+    return [float(value or 0.0) for value in data.agg(*[total.alias(f"m{i}") for i, total in enumerate(sums)]).first()]
 
 
 def _reseed_empty(data: DataFrame, columns: tuple[str, ...], centroids: Centroids) -> Centroids | None:
     """Give one empty cluster the user farthest from its current centroid.
 
     Returns None when no cluster is empty (or nothing can be moved)."""
-    cluster, dist = nearest(columns, centroids)
-    counts = {r["c"]: r["n"] for r in data.select(cluster.alias("c")).groupBy("c").count().withColumnRenamed("count", "n").collect()}
-    empty = [j for j in range(len(centroids)) if counts.get(j, 0) == 0]
+    near = data.select(nearest(centroids).alias("__best"), *columns)
+    filled = {r["cluster"] for r in near.select("__best.cluster").distinct().collect()}
+    empty = [j for j in range(len(centroids)) if j not in filled]
     if not empty:
         return None
-    far = data.select(dist.alias("__d"), *columns).orderBy(F.desc("__d")).first()
-    if far is None or far["__d"] == 0:
+    far = near.orderBy(F.desc("__best.distance_sq")).first()
+    if far is None or far["__best"]["distance_sq"] == 0:
         return None
     out = list(centroids)
     out[empty[0]] = [float(far[c]) for c in columns]
@@ -203,14 +212,12 @@ def kmeans_restarts(
     if any(c is None for c in centroids):
         filled = [c for c in centroids if c is not None]
         centroids = filled + [filled[0]] * (k_eff - len(filled))
-    for _ in range(k_eff):
-        refined = lloyd(data, columns, centroids, max_assignments=300)
-        centroids = refined.centroids
+    while True:  # each new seed lowers the total distance, so this ends, and always on a refinement
+        centroids = lloyd(data, columns, [centroids], max_iter)[0].centroids
         reseeded = _reseed_empty(data, columns, centroids)
         if reseeded is None:
-            break
+            return centroids
         centroids = reseeded
-    return centroids
 
 
 def renumber_by_smallest_user(assigned: DataFrame) -> DataFrame:
@@ -218,8 +225,6 @@ def renumber_by_smallest_user(assigned: DataFrame) -> DataFrame:
     smallest user_id outside cluster 0, and so on.  The mapping has one row
     per cluster and is broadcast."""
     firsts = assigned.filter(F.col("cluster").isNotNull()).groupBy("cluster").agg(F.min("user_id").alias("__first"))
-    from pyspark.sql import Window
-
     mapping = firsts.select(
         "cluster", (F.row_number().over(Window.orderBy("__first")) - 1).cast("int").alias("__new")
     )

@@ -9,6 +9,7 @@ several results or to change parameters.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -139,34 +140,25 @@ def kmeans_segments_mllib(spark: SparkSession, base: str) -> DataFrame:
     return _run(spark, base).clusters_mllib
 
 
-def _elbow(spark: SparkSession, base: str, fit_centroids) -> DataFrame:
-    """Inertia for each k of the sweep.  The fits are independent, so they are
-    submitted from a few threads and Spark interleaves their small jobs."""
-    from concurrent.futures import ThreadPoolExecutor
-
-    run = _run(spark, base)
-    data, cols = run.clustering_input, run.z_columns
-
-    def one(k: int) -> tuple[int, float]:
-        return k, kmeans.inertia(data, cols, fit_centroids(data, cols, k))
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        rows = list(pool.map(one, DEFAULTS.elbow_ks))
-    return spark.createDataFrame(rows, "k int, inertia double")
-
-
 def kmeans_elbow(spark: SparkSession, base: str) -> DataFrame:
-    return _elbow(
-        spark, base, lambda data, cols, k: kmeans.kmeans_fixed_seeds(data, cols, k, DEFAULTS.max_assignments).centroids
-    )
+    """Inertia for each k of the sweep; the models of all k advance in the same passes."""
+    run = _run(spark, base)
+    with kmeans.in_memory(run.clustering_input) as data:
+        fits = kmeans.kmeans_fixed_seeds(data, run.z_columns, DEFAULTS.elbow_ks, DEFAULTS.max_assignments)
+        found = kmeans.inertias(data, [fit.centroids for fit in fits])
+    return spark.createDataFrame(list(zip(DEFAULTS.elbow_ks, found)), "k int, inertia double")
 
 
 def kmeans_elbow_mllib(spark: SparkSession, base: str) -> DataFrame:
-    return _elbow(
-        spark,
-        base,
-        lambda data, cols, k: kmeans.kmeans_restarts(data, cols, k, DEFAULTS.restarts, DEFAULTS.max_assignments),
-    )
+    """The same from randomised restarts.  The fits are independent, so they are
+    submitted from a few threads and Spark interleaves their small jobs."""
+    run = _run(spark, base)
+    with kmeans.in_memory(run.clustering_input) as data, ThreadPoolExecutor(max_workers=4) as pool:
+        models = list(
+            pool.map(lambda k: kmeans.kmeans_restarts(data, run.z_columns, k, DEFAULTS.restarts, DEFAULTS.max_assignments), DEFAULTS.elbow_ks)
+        )
+        found = kmeans.inertias(data, models)
+    return spark.createDataFrame(list(zip(DEFAULTS.elbow_ks, found)), "k int, inertia double")
 
 
 def segment_assign_new_users(spark: SparkSession, base: str) -> DataFrame:

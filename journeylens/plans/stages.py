@@ -121,19 +121,21 @@ class SegmentationRun:
 
     @cached_property
     def fixed_seed_fit(self) -> kmeans.KMeansFit:
-        return kmeans.kmeans_fixed_seeds(self.clustering_input, self.z_columns, self.params.k, self.params.max_assignments)
+        with kmeans.in_memory(self.clustering_input) as data:
+            return kmeans.kmeans_fixed_seeds(data, self.z_columns, (self.params.k,), self.params.max_assignments)[0]
 
     @cached_property
     def clusters(self) -> DataFrame:
         """user_id, cluster, distance_sq for every cohort user (NULL when left out of the fit)."""
-        assigned = kmeans.assign(self.clustering_input, self.z_columns, self.fixed_seed_fit.centroids)
+        assigned = kmeans.assign(self.clustering_input, self.fixed_seed_fit.centroids)
         return kmeans.with_cohort_rows(self.zscores, assigned)
 
     @cached_property
     def clusters_mllib(self) -> DataFrame:
         p = self.params
-        centroids = kmeans.kmeans_restarts(self.clustering_input, self.z_columns, p.k, p.restarts, p.max_assignments)
-        assigned = kmeans.assign(self.clustering_input, self.z_columns, centroids)
+        with kmeans.in_memory(self.clustering_input) as data:
+            centroids = kmeans.kmeans_restarts(data, self.z_columns, p.k, p.restarts, p.max_assignments)
+        assigned = kmeans.assign(self.clustering_input, centroids)
         return kmeans.renumber_by_smallest_user(kmeans.with_cohort_rows(self.zscores, assigned)).select("user_id", "cluster")
 
     @cached_property
@@ -169,5 +171,5 @@ class SegmentationRun:
         raw = features.segmentation_features(enriched, p.features)
         z = features.features_zscore(raw, p.features, stats=self.feature_statistics)
         data = kmeans.complete_vectors(z, self.z_columns)
-        assigned = kmeans.assign(data, self.z_columns, self.fixed_seed_fit.centroids)
+        assigned = kmeans.assign(data, self.fixed_seed_fit.centroids)
         return z.select("user_id").join(assigned.select("user_id", "cluster"), "user_id", "left")

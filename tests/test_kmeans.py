@@ -47,8 +47,8 @@ def test_fixed_seeds_match_brute_force(spark):
     # a user with a missing feature is left out of the fit (made-up row)
     df = _frame(spark, ids, x, extra=[(1, None, 0.0, 0.0)])
     data = kmeans.clustering_input(df, COLS)
-    fit = kmeans.kmeans_fixed_seeds(data, COLS, 5, 300)
-    got = {r.user_id: (r.cluster, r.distance_sq) for r in kmeans.with_cohort_rows(df, kmeans.assign(data, COLS, fit.centroids)).collect()}
+    fit = kmeans.kmeans_fixed_seeds(data, COLS, (5,), 300)[0]
+    got = {r.user_id: (r.cluster, r.distance_sq) for r in kmeans.with_cohort_rows(df, kmeans.assign(data, fit.centroids)).collect()}
     want_assign, want_dist, _ = brute_force_lloyd(ids, x, 5)
     assert fit.converged
     assert got[1] == (None, None)
@@ -60,17 +60,19 @@ def test_fixed_seeds_match_brute_force(spark):
 def test_fewer_distinct_vectors_than_k(spark):
     df = _frame(spark, [10, 11, 12, 13], np.array([[1.0, 1, 1], [1, 1, 1], [2, 2, 2], [2, 2, 2]]))
     data = kmeans.clustering_input(df, COLS)
-    fit = kmeans.kmeans_fixed_seeds(data, COLS, 3, 300)
-    assert kmeans.inertia(data, COLS, fit.centroids) == pytest.approx(0.0)
-    clusters = {r.user_id: r.cluster for r in kmeans.assign(data, COLS, fit.centroids).collect()}
+    fit = kmeans.kmeans_fixed_seeds(data, COLS, (3,), 300)[0]
+    assert kmeans.inertias(data, [fit.centroids]) == [pytest.approx(0.0)]
+    clusters = {r.user_id: r.cluster for r in kmeans.assign(data, fit.centroids).collect()}
     assert clusters[10] == clusters[11] != clusters[12] == clusters[13]
 
 
-def test_k_one_inertia_is_total_sum_of_squares(spark):
+def test_inertias_of_models_fitted_together(spark):
     ids, x = _blobs(50)
     data = kmeans.clustering_input(_frame(spark, ids, x), COLS)
-    fit = kmeans.kmeans_fixed_seeds(data, COLS, 1, 300)
-    assert kmeans.inertia(data, COLS, fit.centroids) == pytest.approx(((x - x.mean(axis=0)) ** 2).sum(), rel=1e-9)
+    fits = kmeans.kmeans_fixed_seeds(data, COLS, (1, 2, 4), 300)
+    got = kmeans.inertias(data, [fit.centroids for fit in fits])
+    assert got[0] == pytest.approx(((x - x.mean(axis=0)) ** 2).sum(), rel=1e-9)
+    assert got[1:] == pytest.approx([brute_force_lloyd(ids, x, k)[1].sum() for k in (2, 4)], rel=1e-9)
 
 
 def test_restarts_give_k_clusters_each_user_nearest_own_mean(spark):
@@ -78,7 +80,7 @@ def test_restarts_give_k_clusters_each_user_nearest_own_mean(spark):
     df = _frame(spark, ids, x)
     data = kmeans.clustering_input(df, COLS)
     centroids = kmeans.kmeans_restarts(data, COLS, 5, restarts=3, max_iter=50)
-    assigned = kmeans.renumber_by_smallest_user(kmeans.assign(data, COLS, centroids)).select("user_id", "cluster")
+    assigned = kmeans.renumber_by_smallest_user(kmeans.assign(data, centroids)).select("user_id", "cluster")
     rows = {r.user_id: r.cluster for r in assigned.collect()}
     labels = np.array([rows[int(i)] for i in ids])
     assert sorted(set(labels)) == [0, 1, 2, 3, 4]
