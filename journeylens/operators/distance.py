@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from journeylens.functions.columns import all_not_null, as_double, minmax_scaled, zero_if_null
 from journeylens.functions.geodesic import with_geodesic_km
+from journeylens.operators.trips import session_trip_rows
+from journeylens.session import materialize
 from journeylens.sources.tables import SiteTables, distinct_sessions
 
 ROUTE_KEY = ("home_airport_lat", "home_airport_lon", "destination_airport_lat", "destination_airport_lon")
@@ -49,10 +51,23 @@ def route_geodesic_distance(tables: SiteTables) -> DataFrame:
     return with_geodesic_km(counted, *ROUTE_KEY, name="distance_km").select(*ROUTE_KEY, "distance_km", "flights")
 
 
-def with_trip_distance(detail: DataFrame) -> DataFrame:
-    """Add ``distance`` (km, NULL without all four coordinates) to session-level rows."""
-    routes = solve_routes(detail)
-    return detail.join(routes, list(ROUTE_KEY), "left").withColumnRenamed("distance_km", "distance")
+def trip_geodesic_distance(tables: SiteTables, users: DataFrame) -> DataFrame:
+    """Every distinct session of ``users`` with the km from home to its flight's destination.
+
+    ``distance`` is NULL without all four coordinates.  Only sessions with a
+    complete route meet the route table; browsing ones, which would all share
+    one key, go around it.  The narrow session rows are checkpointed, as both
+    the routes and the result come from them.
+    """
+    sessions = distinct_sessions(tables.sessions.select("session_id", "user_id", "trip_id"))
+    homed = users.select("user_id", "home_airport_lat", "home_airport_lon")
+    placed = materialize(session_trip_rows(sessions, tables.flights, tables.hotels, ROUTE_KEY[2:], ()).join(homed, "user_id"))
+    complete = F.coalesce(_route_complete(), F.lit(False))
+    flown = placed.where(complete).join(solve_routes(placed), list(ROUTE_KEY), "left")
+    rest = placed.where(~complete).withColumn("distance_km", F.lit(None).cast("double"))
+    return flown.unionByName(rest).select(
+        "session_id", "user_id", F.coalesce("trip_id", F.lit("")).alias("trip_id"), F.col("distance_km").alias("distance")
+    )
 
 
 def user_distance_flown(tables: SiteTables, users: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journeylens.functions.columns import as_double, mean_from, minmax_scaled, ratio_or_zero, zero_if_null
@@ -54,17 +54,23 @@ PROFILE_COLUMNS = (
 )
 
 
-def user_activity(rows: DataFrame, since: dt.datetime) -> DataFrame:
-    """One row per user_id of ``rows`` (distinct sessions joined to trips): raw sums and counts.
+SESSION_COLUMNS = (
+    "session_id",
+    "user_id",
+    "session_start",
+    "session_end",
+    "flight_discount",
+    "hotel_discount",
+    "flight_discount_amount",
+    "hotel_discount_amount",
+)
 
-    ``sessions_since`` counts sessions starting at or after ``since`` and
-    decides cohort membership; every other figure uses all sessions.
-    """
+
+def _session_figures(since: dt.datetime) -> list[Column]:
+    """Sums and counts that need the columns of ``SESSION_COLUMNS`` only, no trip."""
     c = F.col
-    room_cost = c("hotel_per_room_usd") * c("rooms")
-    has_trip = c("trip_id").isNotNull()
     fd, hd = c("flight_discount_amount"), c("hotel_discount_amount")
-    return rows.groupBy("user_id").agg(
+    return [
         F.count_if(c("session_start") >= ntz_literal(since)).alias("sessions_since"),
         F.count(F.lit(1)).alias("total_sessions"),
         F.max(F.to_date("session_end")).alias("latest_session"),
@@ -75,6 +81,41 @@ def user_activity(rows: DataFrame, since: dt.datetime) -> DataFrame:
         F.count_if(c("flight_discount") & (fd > 0) & ~c("hotel_discount")).alias("flight_only_discounts"),
         F.count_if(c("hotel_discount") & (hd > 0) & ~c("flight_discount")).alias("hotel_only_discounts"),
         F.count_if(c("flight_discount") & (fd > 0) & c("hotel_discount") & (hd > 0)).alias("both_discounts"),
+    ]
+
+
+def _with_discount_metrics(activity: DataFrame) -> DataFrame:
+    c = F.col
+    n = c("total_sessions")
+    return activity.withColumns(
+        {
+            "average_flight_discount": zero_if_null(mean_from(c("fd_sum"), c("fd_n"))),
+            "average_hotel_discount": zero_if_null(mean_from(c("hd_sum"), c("hd_n"))),
+            "flight_discount_proportion": ratio_or_zero(c("flight_only_discounts"), n),
+            "hotel_discount_proportion": ratio_or_zero(c("hotel_only_discounts"), n),
+            "both_discount_proportion": ratio_or_zero(c("both_discounts"), n),
+        }
+    )
+
+
+def session_metrics(tables: SiteTables, since: dt.datetime) -> DataFrame:
+    """Latest session and discount metrics of every user_id: sessions alone, no trip is looked up."""
+    sessions = distinct_sessions(tables.sessions.select(*SESSION_COLUMNS))
+    return _with_discount_metrics(sessions.groupBy("user_id").agg(*_session_figures(since)))
+
+
+def user_activity(rows: DataFrame, since: dt.datetime) -> DataFrame:
+    """One row per user_id of ``rows`` (distinct sessions joined to trips): raw sums and counts.
+
+    ``sessions_since`` counts sessions starting at or after ``since`` and
+    decides cohort membership; every other figure uses all sessions.
+    """
+    c = F.col
+    room_cost = c("hotel_per_room_usd") * c("rooms")
+    has_trip = c("trip_id").isNotNull()
+    fd, hd = c("flight_discount_amount"), c("hotel_discount_amount")
+    return rows.groupBy("user_id").agg(
+        *_session_figures(since),
         F.count_if(has_trip & c("flight_booked") & ~c("hotel_booked")).alias("total_only_flights"),
         F.count_if(has_trip & ~c("flight_booked") & c("hotel_booked")).alias("total_only_hotels"),
         F.count_if(has_trip & c("flight_booked") & c("hotel_booked")).alias("total_together"),
@@ -98,17 +139,12 @@ def with_user_metrics(activity: DataFrame) -> DataFrame:
     c = F.col
     n = c("total_sessions")
     trips = c("total_trips")
-    df = activity.withColumns(
+    df = _with_discount_metrics(activity).withColumns(
         {
             "ADS_hotel": mean_from(c("ads_sum"), c("ads_n")),
             "total_hotel_usd_spent": zero_if_null(as_double("hotel_spend")),
             "total_flight_usd_spent": zero_if_null(as_double("flight_spend")),
             "package_usd_spent": zero_if_null(as_double("package_spend")),
-            "average_flight_discount": zero_if_null(mean_from(c("fd_sum"), c("fd_n"))),
-            "average_hotel_discount": zero_if_null(mean_from(c("hd_sum"), c("hd_n"))),
-            "flight_discount_proportion": ratio_or_zero(c("flight_only_discounts"), n),
-            "hotel_discount_proportion": ratio_or_zero(c("hotel_only_discounts"), n),
-            "both_discount_proportion": ratio_or_zero(c("both_discounts"), n),
             "average_clicks": mean_from(c("total_clicks"), c("clicks_n")),
             "average_checked_bags": zero_if_null(mean_from(c("bags_sum"), c("bags_n"))),
         }
@@ -156,12 +192,6 @@ def cohort_from_metrics(metrics: DataFrame, users: DataFrame, more_than: int) ->
     return metrics.filter(F.col("sessions_since") > more_than).join(attributes, "user_id", "inner")
 
 
-def cohort_metrics(tables: SiteTables, params: SegmentationParams) -> DataFrame:
-    """Metrics of the active cohort: users with a users row and more than
-    ``params.more_than`` sessions since ``params.since``, with their user attributes."""
-    return cohort_from_metrics(all_user_metrics(tables, params.since), tables.users, params.more_than)
-
-
 def hotel_ads_bounds(metrics: DataFrame) -> DataFrame:
     """One row: min and max of ADS_hotel over ``metrics`` (NULLs ignored)."""
     return metrics.agg(F.min("ADS_hotel").alias("ads_lo"), F.max("ADS_hotel").alias("ads_hi"))
@@ -187,16 +217,6 @@ def with_hotel_hunter_index(metrics: DataFrame, bounds: DataFrame | None = None)
     ).drop("ads_lo", "ads_hi")
 
 
-def cohort_profile_stage(tables: SiteTables, params: SegmentationParams) -> DataFrame:
-    """Cohort metrics with hotel scaling: every column any profile report needs."""
-    return with_hotel_hunter_index(cohort_metrics(tables, params))
-
-
-def user_profile(tables: SiteTables, params: SegmentationParams) -> DataFrame:
-    """The 30-column behaviour and spend profile, one row per active user."""
-    return cohort_profile_stage(tables, params).select(*PROFILE_COLUMNS)
-
-
 def user_spend_summary(stage: DataFrame) -> DataFrame:
     return stage.select(
         "user_id", "ADS_hotel", "total_hotel_usd_spent", "total_flight_usd_spent", "package_usd_spent"

@@ -9,6 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from journeylens.functions.columns import as_double, zero_if_null
+from journeylens.operators.trips import session_trip_rows
+from journeylens.sources.tables import SiteTables, distinct_sessions
+
 # Rule-based cluster labels: (min-max scaled column, threshold, label), in the
 # order they are appended.  A label applies when the cluster mean is strictly
 # above its threshold.
@@ -83,6 +87,42 @@ def segment_sizes(clusters: DataFrame, k: int) -> DataFrame:
     )
 
 
+def segment_monthly_review(tables: SiteTables, clusters: DataFrame, tribes: DataFrame) -> DataFrame:
+    """Activity, conversion, cancellations and revenue of each segment in each calendar month.
+
+    A cancellation session counts its trip and price again, as in the spend
+    reports, so the months of a segment add up to those.
+    """
+    c = F.col
+    sessions = distinct_sessions(tables.sessions.select("session_id", "user_id", "session_start", "trip_id", "cancellation"))
+    rows = session_trip_rows(sessions, tables.flights, tables.hotels, ("base_fare_usd",), ("rooms", "hotel_per_room_usd"))
+    reviewed = (
+        clustered(rows, clusters)
+        .groupBy(F.trunc(F.to_date("session_start"), "month").alias("month"), "cluster")
+        .agg(
+            F.count_distinct("user_id").alias("active_users"),
+            F.count(F.lit(1)).alias("sessions"),
+            F.count("trip_id").alias("trips"),
+            F.count_distinct(F.when(c("cancellation"), c("trip_id"))).alias("cancellations"),
+            zero_if_null(as_double(F.sum(c("hotel_per_room_usd") * c("rooms")))).alias("hotel_usd_spent"),
+            zero_if_null(as_double(F.sum("base_fare_usd"))).alias("flight_usd_spent"),
+        )
+    )
+    return reviewed.join(tribes.select("cluster", "tribe_name"), "cluster", "left").select(
+        "month",
+        "cluster",
+        "tribe_name",
+        "active_users",
+        "sessions",
+        "trips",
+        (c("trips") / c("sessions")).alias("conversion_rate"),
+        "cancellations",
+        "hotel_usd_spent",
+        "flight_usd_spent",
+        (c("hotel_usd_spent") + c("flight_usd_spent")).alias("total_usd_spent"),
+    )
+
+
 def segment_rule_labels(minmax: DataFrame, clusters: DataFrame) -> DataFrame:
     """Per cluster: mean of each rule column and the label built from LABEL_RULES."""
     means = clustered(minmax, clusters).groupBy("cluster").agg(

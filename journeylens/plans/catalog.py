@@ -12,8 +12,10 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from journeylens.operators import cohort, correlation, detail, distance, features, kmeans, perks, profile, segments
+from journeylens.functions.columns import zero_if_null
+from journeylens.operators import affinity, cohort, correlation, detail, distance, features, kmeans, perks, profile, retention, segments
 from journeylens.params import CORRELATION_FEATURES, DEFAULTS
 from journeylens.plans.stages import SegmentationRun
 from journeylens.sources.tables import SiteTables, read_table
@@ -46,6 +48,14 @@ def session_trip_page(spark: SparkSession, base: str) -> DataFrame:
     return detail.session_trip_page(session_trip_detail(spark, base), DEFAULTS.page_limit, DEFAULTS.page_offset)
 
 
+def session_trip_page_after(spark: SparkSession, base: str) -> DataFrame:
+    return detail.session_trip_pages(session_trip_detail(spark, base), DEFAULTS.page_limit)
+
+
+def signup_retention(spark: SparkSession, base: str) -> DataFrame:
+    return retention.signup_retention(read_table(spark, base, "users"), read_table(spark, base, "sessions"))
+
+
 # -- per-user metrics -----------------------------------------------------------
 def user_spend_summary(spark: SparkSession, base: str) -> DataFrame:
     return profile.user_spend_summary(_run(spark, base).cohort_metrics)
@@ -56,7 +66,7 @@ def user_scaled_hotel_ads(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_discount_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return profile.user_discount_metrics(_run(spark, base).cohort_metrics)
+    return profile.user_discount_metrics(_run(spark, base).cohort_sessions)
 
 
 def user_booking_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -68,7 +78,7 @@ def user_behavior_indices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def user_latest_session(spark: SparkSession, base: str) -> DataFrame:
-    return profile.user_latest_session(_run(spark, base).cohort_metrics)
+    return profile.user_latest_session(_run(spark, base).cohort_sessions)
 
 
 def hotel_hunter_index(spark: SparkSession, base: str) -> DataFrame:
@@ -81,8 +91,15 @@ def user_profile(spark: SparkSession, base: str) -> DataFrame:
 
 # -- distance -------------------------------------------------------------------
 def trip_geodesic_distance(spark: SparkSession, base: str) -> DataFrame:
-    rows = distance.with_trip_distance(session_trip_detail(spark, base))
-    return rows.select("session_id", "user_id", "trip_id", "distance")
+    tables = SiteTables.read(spark, base)
+    return distance.trip_geodesic_distance(tables, detail.cohort_users(tables, DEFAULTS))
+
+
+def user_distance_flown(spark: SparkSession, base: str) -> DataFrame:
+    tables = SiteTables.read(spark, base)
+    users = detail.cohort_users(tables, DEFAULTS)
+    flown = distance.user_distance_flown(tables, tables.users)
+    return users.join(flown, "user_id", "left").select("user_id", zero_if_null(F.col("distance_sum")).alias("distance_km"))
 
 
 def route_geodesic_distance(spark: SparkSession, base: str) -> DataFrame:
@@ -229,6 +246,10 @@ def perk_offer_counts(spark: SparkSession, base: str) -> DataFrame:
     return perks.perk_offer_counts(perks.user_perk_offers(run.clusters, run.perk_catalog), run.perk_catalog)
 
 
+def user_perk_affinity(spark: SparkSession, base: str) -> DataFrame:
+    return affinity.user_perk_affinity(_run(spark, base).user_profile)
+
+
 # -- stored jobs ------------------------------------------------------------------
 def _out(spark: SparkSession, job: str, base: str) -> str:
     """Output folder of ``job`` for the tables in ``base`` (one per input folder)."""
@@ -279,6 +300,24 @@ def perk_assignment_job(spark: SparkSession, base: str) -> DataFrame:
     return jobs.perk_assignment_job(spark, base, _out(spark, "perk_assignment_job", base))
 
 
+def segment_monthly_review_job(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.segment_monthly_review_job(spark, base, _out(spark, "segment_monthly_review_job", base))
+
+
+def perk_trial_report_job(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.perk_trial_report_job(spark, base, _out(spark, "perk_trial_report_job", base))
+
+
+def booking_reconciliation_job(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.booking_reconciliation_job(spark, base, _out(spark, "booking_reconciliation_job", base))
+
+
 def segment_feature_matrix(spark: SparkSession, base: str) -> DataFrame:
     from journeylens.plans import jobs
 

@@ -13,7 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from journeylens.operators import detail, perks, segments
+from journeylens.functions.columns import ntz_literal
+from journeylens.operators import detail, perks, profile, segments, trial
+from journeylens.operators.reconciliation import booking_issues
 from journeylens.params import DEFAULTS, SegmentationParams
 from journeylens.plans.refresh import read_if_present
 from journeylens.plans.stages import SegmentationRun
@@ -149,6 +151,30 @@ def perk_assignment_job(spark: SparkSession, base: str, out: str, params: Segmen
     return _write(merged.select(*offers.columns), path)
 
 
+def segment_monthly_review_job(spark: SparkSession, base: str, out: str, params: SegmentationParams = DEFAULTS) -> DataFrame:
+    """Store the month-by-month review of every segment."""
+    run = SegmentationRun(spark, base, params)
+    return _write(segments.segment_monthly_review(run.tables, run.clusters, run.tribes), os.path.join(out, "segment_monthly_review"))
+
+
+def perk_trial_report_job(spark: SparkSession, base: str, out: str, params: SegmentationParams = DEFAULTS) -> DataFrame:
+    """Split the users of every segment into two trial groups, store them, and store how the groups compare."""
+    run = SegmentationRun(spark, base, params)
+    groups = _write(trial.trial_groups(run.clusters), os.path.join(out, "trial_groups"))
+    recent = run.tables.with_sessions(run.tables.sessions.where(F.col("session_start") >= ntz_literal(params.trial_since)))
+    metrics = profile.all_user_metrics(recent, params.trial_since).select("user_id", *trial.TRIAL_METRICS)
+    return _write(trial.trial_report(groups, metrics), os.path.join(out, "trial_report"))
+
+
+def booking_reconciliation_job(spark: SparkSession, base: str, out: str) -> DataFrame:
+    """Store every trip whose records are missing, unbooked or impossible, and log the number of trips per issue."""
+    tables = SiteTables.read(spark, base)
+    stored = _write(booking_issues(tables.sessions, tables.flights, tables.hotels), os.path.join(out, "booking_issues"))
+    for issue, trips in stored.groupBy("issue").count().collect():  # six issues at most
+        log.info("%s: %d trips", issue, trips)
+    return stored
+
+
 def raw_ingest_validate(spark: SparkSession, base: str, out: str) -> DataFrame:
     """Load the raw tables under declared schemas, collapse re-delivered sessions,
     quarantine invalid ones and write clean tables.

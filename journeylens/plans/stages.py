@@ -53,6 +53,12 @@ class SegmentationRun:
         """Cohort users with all raw metrics and user attributes."""
         return profile.cohort_from_metrics(self.all_metrics, self.tables.users, self.params.more_than)
 
+    @cached_property
+    def cohort_sessions(self) -> DataFrame:
+        """Cohort users with what sessions alone tell: latest session and discounts, planned without any trip."""
+        metrics = profile.session_metrics(self.tables, self.params.since)
+        return profile.cohort_from_metrics(metrics, self.tables.users, self.params.more_than)
+
     @cached_property
     def profile_stage(self) -> DataFrame:
         return profile.with_hotel_hunter_index(self.cohort_metrics)
@@ -83,7 +89,7 @@ class SegmentationRun:
     # -- features ------------------------------------------------------------
     @cached_property
     def age_recency(self) -> DataFrame:
-        return features.with_age_recency(self.user_profile, self.params.as_of).select(
+        return features.with_age_recency(self.cohort_sessions, self.params.as_of).select(
             "user_id", "age", "days_since_last_session"
         )
 
