@@ -18,6 +18,7 @@ per-user state is carried between steps and the lineage never grows.
 
 from __future__ import annotations
 
+import json
 import logging
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
@@ -70,21 +71,34 @@ def in_memory(data: DataFrame) -> Iterator[DataFrame]:
         data.unpersist()
 
 
-def nearest(centroids: Centroids) -> Column:
-    """A struct of ``distance_sq`` and ``cluster``, the id of the centroid nearest the packed feature array.
+_CENTROIDS = "array<struct<id: int, at: array<double>>>"
 
-    Ties go to the lowest cluster id; clusters without a centroid are skipped.
-    All centroids are one constant, written as text: it keeps the generated code
-    the same from one step to the next.
-    """
-    rows = [f"struct({i} as id, array({', '.join(f'{float(x)!r}D' for x in c)}) as at)" for i, c in enumerate(centroids) if c is not None]
+
+def _listed(centroids: Centroids) -> list[dict]:
+    return [{"id": i, "at": [float(x) for x in c]} for i, c in enumerate(centroids) if c is not None]
+
+
+def _constant(value: list, ddl: str) -> Column:
+    """A nested constant as one text literal, so plans stay small and the same from step to step."""
+    return F.from_json(F.lit(json.dumps(value)), ddl)
+
+
+def _nearest(centroids: Column) -> Column:
     vec = F.col(VECTOR)
 
     def reach(c: Column) -> Column:
         squares = F.zip_with(vec, c["at"], lambda x, y: (x - y) * (x - y))
         return F.struct(F.aggregate(squares, F.lit(0.0), lambda acc, t: acc + t).alias("distance_sq"), c["id"].alias("cluster"))
 
-    return F.array_min(F.transform(F.expr(f"array({', '.join(rows)})"), reach))
+    return F.array_min(F.transform(centroids, reach))
+
+
+def nearest(centroids: Centroids) -> Column:
+    """A struct of ``distance_sq`` and ``cluster``, the id of the centroid nearest the packed feature array.
+
+    Ties go to the lowest cluster id; clusters without a centroid are skipped.
+    """
+    return _nearest(_constant(_listed(centroids), _CENTROIDS))
 
 
 def lloyd(data: DataFrame, columns: tuple[str, ...], seeds: list[Centroids], max_assignments: int) -> list[KMeansFit]:
@@ -99,9 +113,13 @@ def lloyd(data: DataFrame, columns: tuple[str, ...], seeds: list[Centroids], max
     for step in range(1, max_assignments + 1):
         if not moving:
             break
-        picks = [F.struct(F.lit(m).alias("model"), nearest(centroids)["cluster"].alias("cluster")) for m, (centroids, _) in moving.items()]
+        models = _constant(
+            [{"model": m, "centroids": _listed(centroids)} for m, (centroids, _) in moving.items()],
+            f"array<struct<model: int, centroids: {_CENTROIDS}>>",
+        )
+        picks = F.transform(models, lambda m: F.struct(m["model"].alias("model"), _nearest(m["centroids"])["cluster"].alias("cluster")))
         stats = (
-            data.select("user_id", *columns, F.inline(F.array(*picks)))
+            data.select("user_id", *columns, F.inline(picks))
             .groupBy("model", "cluster")
             .agg(
                 F.count(F.lit(1)).alias("__n"),

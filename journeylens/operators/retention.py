@@ -53,5 +53,5 @@ SELECT g.signup_month, m.activity_month, datediff('month', g.signup_month, m.act
   g.cohort_users, count(a.user_id) AS active_users, count(a.user_id) / g.cohort_users AS retention
 FROM signed g JOIN months m ON m.activity_month >= g.signup_month
 LEFT JOIN active a ON a.signup_month = g.signup_month AND a.activity_month = m.activity_month
-GROUP BY ALL
+GROUP BY g.signup_month, m.activity_month, g.cohort_users
 """
