@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from journeylens.functions.columns import ntz_literal
 from journeylens.operators import detail, perks, profile, segments, trial
@@ -180,29 +181,22 @@ def raw_ingest_validate(spark: SparkSession, base: str, out: str) -> DataFrame:
     quarantine invalid ones and write clean tables.
 
     A session is rejected when its user_id has no users row or it ends before
-    it starts; NULL flags and amounts are kept as data.  Clean and rejected
-    sessions together hold every distinct session_id once.  users, flights and
-    hotels pass unchanged.  Returns the clean sessions.
+    it starts; NULL flags and amounts are kept as data.  All distinct sessions
+    are written once, in folders by ``status`` ("kept" or the reason against
+    them).  users, flights and hotels pass unchanged.  Returns the clean sessions.
     """
     tables = SiteTables.read(spark, base)
     known = tables.users.select("user_id", F.lit(True).alias("__known"))
-    reason = (
+    status = (
         F.when(F.col("__known").isNull(), F.lit("unknown_user"))
         .when(F.col("session_end") < F.col("session_start"), F.lit("ends_before_start"))
+        .otherwise(F.lit("kept"))
     )
-    flagged = materialize(
-        distinct_sessions(tables.sessions).join(known, "user_id", "left").withColumn("reject_reason", reason).drop("__known")
-    )
-    columns = schemas.SESSIONS.fieldNames()
-    clean = flagged.filter(F.col("reject_reason").isNull()).select(*columns)
-    rejected = flagged.filter(F.col("reject_reason").isNotNull()).select(*columns, "reject_reason")
-    _write(tables.users, os.path.join(out, "users"))
-    _write(tables.flights, os.path.join(out, "flights"))
-    _write(tables.hotels, os.path.join(out, "hotels"))
-    quarantine = _write(rejected, os.path.join(out, "sessions_rejected"))
-    stored = _write(clean, os.path.join(out, "sessions"))
-    counts = quarantine.groupBy("reject_reason").count().union(
-        spark.createDataFrame([("kept", stored.count())], "reject_reason string, count bigint")
-    )
-    _write(counts.coalesce(1), os.path.join(out, "ingest_counts"))
-    return stored
+    checked = distinct_sessions(tables.sessions).join(known, "user_id", "left").withColumn("status", status)
+    columns, path = schemas.SESSIONS.fieldNames(), os.path.join(out, "sessions")
+    checked.select(*columns, "status").write.mode("overwrite").partitionBy("status").parquet(path)
+    for name in ("users", "flights", "hotels"):
+        _write(getattr(tables, name), os.path.join(out, name))
+    stored = spark.read.schema(StructType([*schemas.SESSIONS.fields, StructField("status", StringType())])).parquet(path)
+    _write(stored.groupBy("status").count().coalesce(1), os.path.join(out, "ingest_counts"))
+    return stored.where("status = 'kept'").select(*columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from journeylens.plans import jobs
 from journeylens.plans.stages import SegmentationRun
-from journeylens.sources.csv_io import differing_rows
+from journeylens.sources.csv_io import content_digest
 from journeylens.sources.tables import distinct_sessions, read_table
 from tests.compare import assert_frames_match
 
@@ -24,13 +24,20 @@ def test_profile_job_rerun_replaces_with_identical_rows(spark, sf0001):
 def test_csv_roundtrip_keeps_every_row(spark, sf0001):
     out = tempfile.mkdtemp(prefix="csv-")
     back = jobs.profile_csv_roundtrip(spark, sf0001, out)
-    assert differing_rows(SegmentationRun(spark, sf0001).enriched_profile, back) == 0
+    profile = SegmentationRun(spark, sf0001).enriched_profile
+    assert profile.exceptAll(back).count() == back.exceptAll(profile).count() == 0
+
+
+def test_digest_tells_rows_apart_but_not_their_order(spark):
+    rows = [(1, "a"), (1, "a"), (2, None)]
+    digest = {n: content_digest(spark.createDataFrame(r, "x int, y string")) for n, r in enumerate([rows, rows[::-1], rows[1:], [*rows[1:], (2, None)]])}
+    assert digest[0] == digest[1] and len(set(digest.values())) == 3
 
 
 def test_raw_ingest_partitions_distinct_sessions(spark, sf0001):
     out = tempfile.mkdtemp(prefix="ingest-")
     clean = jobs.raw_ingest_validate(spark, sf0001, out)
-    rejected = spark.read.parquet(os.path.join(out, "sessions_rejected"))
+    rejected = spark.read.parquet(os.path.join(out, "sessions")).where("status != 'kept'")
     distinct = distinct_sessions(read_table(spark, sf0001, "sessions")).count()
     assert clean.count() + rejected.count() == distinct
     assert clean.select("session_id").distinct().count() == clean.count()

@@ -59,14 +59,11 @@ def test_cohort_excludes_single_recent_session(spark):
 
 
 def test_profile_values(run):
-    rows = {r.user_id: r.asDict() for r in run.ads_stage.collect()}
+    rows = {r.user_id: r.asDict() for r in run.enriched_stage.collect()}
     assert sorted(rows) == [1, 2, 3]
     for column, values in EXPECTED.items():
         for uid, want in zip((1, 2, 3), values):
-            got = rows[uid][column] if column != "flight_hunter_index" else None
-            if column == "flight_hunter_index":
-                r = rows[uid]
-                got = r["scaled_ads_per_km"] * r["flight_discount_proportion"] * r["average_flight_discount"]
+            got = rows[uid][column]
             if want is None:
                 assert got is None, (column, uid, got)
             else:
