@@ -73,7 +73,7 @@ def trial_report(groups: DataFrame, metrics: DataFrame) -> DataFrame:
             "degrees_of_freedom": F.when(testable, freedom),
         }
     )
-    p_value = F.udf(two_sided_p, "double")  # three rows per cluster
+    p_value = F.udf(lambda t, freedom: two_sided_p(t, freedom), "double")  # three rows per cluster
     return tested.withColumn("p_value", p_value("t_statistic", "degrees_of_freedom")).select(
         "cluster", "metric", "treatment_users", "control_users", "treatment_mean", "control_mean",
         "difference", "effect_size", "t_statistic", "degrees_of_freedom", "p_value",
