@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 from pyspark.sql.window import Window
@@ -125,31 +125,53 @@ def local_groups(prints: np.ndarray, block: np.ndarray, distance: int) -> np.nda
 
 
 def _links(prints: DataFrame, distance: int) -> DataFrame:
-    """Links ``a``, ``b`` between the ids of distinct fingerprints: enough to connect all that are near."""
+    """Links ``a``, ``b`` between distinct fingerprints: enough to connect all that are near."""
     edges = [64 * i // (distance + 1) for i in range(distance + 2)]
     blocks = [
         F.struct(F.lit(i).alias("band"), F.shiftrightunsigned("print", low).bitwiseAND((1 << min(high - low, 63)) - 1).alias("block"))
         for i, (low, high) in enumerate(zip(edges, edges[1:]))
     ]
-    spread = prints.select("print", "id", F.explode(F.array(*blocks)).alias("key")).select("print", "id", "key.band", "key.block")
+    spread = prints.select("print", F.explode(F.array(*blocks)).alias("key")).select("print", "key.band", "key.block")
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (some := list(batches)):
             return
-        table = pa.Table.from_batches(some)
-        value, node, band, block = (c.to_numpy() for c in table.columns)
+        value, band, block = (c.to_numpy() for c in pa.Table.from_batches(some).columns)
         value = value.astype(np.int64).view(np.uint64)
         order = np.lexsort((gray_rank(value), block, band))
-        node = node[order]
+        value = value[order]
         key = (band.astype(np.uint64)[order] << np.uint64(56)) ^ block.astype(np.uint64)[order]
-        root = local_groups(value[order], key, distance)
+        root = local_groups(value, key, distance)
         linked = root != np.arange(len(root))
-        yield pa.RecordBatch.from_arrays([pa.array(node[linked]), pa.array(node[root[linked]])], names=["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(value[x].view(np.int64)) for x in (linked, root[linked])], names=["a", "b"])
 
     schema = StructType([StructField("a", LongType()), StructField("b", LongType())])
     return spread.repartition("band", "block").mapInArrow(link, schema)
 
 
+def _marks(key: str, text: str) -> list[Column]:
+    """Two hashes that tell a row by its key and text, either of which may be null."""
+    return [F.xxhash64(key, text).alias("_mark"), F.xxhash64(text, key).alias("_check")]
+
+
+def _grouped(docs: DataFrame, key: str, text: str, words: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """Each row's ``id`` and ``fingerprint``; and each fingerprint (``print``) with its ``group`` and ``first`` row, rows without a key last."""
+
+    def compute(column: pa.Array) -> list[pa.Array]:
+        data, offsets = text_buffers(column)
+        parts = [fingerprints(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], words) for a, b in row_chunks(offsets)]
+        return [pa.array(np.concatenate(parts).view(np.int64))]
+
+    source = docs.select(F.col(key).cast("long").alias("id"), *_marks(key, text), F.col(text).alias("text"))
+    fingerprint = [StructField("fingerprint", LongType())]
+    rows = materialize(extend(source, "text", fingerprint, compute, carry=["id", "_mark", "_check"]))
+    first = F.min(F.struct(F.col("id").isNull().alias("keyless"), "id", "_mark", "_check"))
+    prints = rows.groupBy(F.col("fingerprint").alias("print")).agg(first.alias("first"))
+    found = connected_components(_links(prints, distance))
+    named = prints.join(found, prints["print"] == found.node, "left").select("print", "first", F.coalesce("component", "print").alias("group"))
+    return rows, materialize(named)
+
+
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, distance: int = 3) -> DataFrame:
     """``key``, ``fingerprint`` (long) and ``component_id`` of every row.
 
@@ -157,34 +179,26 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     hashes of the text's runs of ``words`` words, repeats included; a shorter
     text is one run.  Texts without words, null ones too, have fingerprint 0.
     Fingerprints that differ in at most ``distance`` bits are linked, and
-    ``component_id`` is the smallest key that links lead to.  Rows with equal
-    fingerprints, repeated rows among them, are one node of that graph, however
-    many they are.  Null keys get the component of their fingerprint, or null if
-    no row with that fingerprint has a key.
+    ``component_id`` is the smallest key that links lead to, null if no row there
+    has a key.  Rows with equal fingerprints, repeated rows among them, are one
+    node of that graph, however many they are.  Different texts under one key are
+    linked only if their fingerprints are.
     """
-
-    def compute(column: pa.Array) -> list[pa.Array]:
-        data, offsets = text_buffers(column)
-        parts = [fingerprints(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], words) for a, b in row_chunks(offsets)]
-        return [pa.array(np.concatenate(parts).view(np.int64))]
-
-    source = docs.select(F.col(key).cast("long").alias("id"), F.col(text).alias("text"))
-    rows = materialize(extend(source, "text", [StructField("fingerprint", LongType())], compute, carry=["id"]))
-    prints = rows.groupBy(F.col("fingerprint").alias("print")).agg(F.min("id").alias("id"))
-    found = connected_components(_links(prints.where("id is not null"), distance))
-    named = prints.join(found, prints.id == found.node, "left").select("print", F.coalesce("component", "id").alias("component_id"))
+    rows, prints = _grouped(docs, key, text, words, distance)
+    lowest = prints.groupBy("group").agg(F.min("first").alias("lowest"))
+    named = prints.join(lowest, "group").select("print", F.col("lowest.id").alias("component_id"))
     return rows.join(named, rows.fingerprint == named["print"]).select(F.col("id").alias(key), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with one row for each group of near duplicates, that of the smallest key.
 
-    Of rows that repeat this key one stays.  Rows without a key all stay, as
-    none of them can be named.
+    Rows without a key stay only if no row of their group has one.  Of rows with
+    the same key and text one stays.
     """
-    groups = near_duplicates(docs, key, text, words, distance)
-    gone = groups.where(F.col(key) != F.col("component_id")).select(key).distinct()
-    kept = docs.where(F.col(key).isNotNull()).join(gone, key, "left_anti").select(*docs.columns)
-    place = F.row_number().over(Window.partitionBy(key).orderBy(F.xxhash64(text)))
-    kept = kept.withColumn("_place", place).where("_place = 1").drop("_place")
-    return kept.unionByName(docs.where(F.col(key).isNull()))
+    _, prints = _grouped(docs, key, text, words, distance)
+    kept = prints.groupBy("group").agg(F.min("first").alias("first")).select("first._mark", "first._check")
+    # Repeated rows go before the texts are shuffled; the join then finds them in place.
+    repeat = F.row_number().over(Window.partitionBy("_mark", "_check").orderBy(F.lit(0)))
+    single = docs.select("*", *_marks(key, text)).withColumn("_repeat", repeat).where("_repeat = 1")
+    return single.join(kept, ["_mark", "_check"], "left_semi").select(*docs.columns)

@@ -139,7 +139,7 @@ def _later_places(table: pa.Table) -> pa.Table:
     """Tells each block at which of its places a long prefix begins that begins earlier elsewhere."""
     whole, first, key, place = (_flat(table[c]) for c in ("whole", "first", "key", "place"))
     block = _repeat_each(table["block"].to_numpy(), table["place"])
-    order = np.lexsort((key, first, whole))
+    order = np.lexsort((block, key, first, whole))
     whole, first = whole[order], first[order]
     later = order[np.append(False, (whole[1:] == whole[:-1]) & (first[1:] == first[:-1]))[: len(order)]]
     again = _repeat_each(table["block"].to_numpy(), table["again"])
@@ -170,7 +170,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     after a removed word goes with it, and a text without repeats stays as it is.
 
     Null and empty texts have no words and stay.  Rows that repeat a key count as
-    parts that follow each other, so of equal rows one keeps its words.  Null
+    parts that follow each other in a fixed order, so of equal rows one keeps its words.  Null
     keys come last.  Runs are compared by 96 bits of hashes.
     """
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
@@ -180,7 +180,8 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     blocks = max(2 * partitions, -(-size // BLOCK_BYTES))
     groups = max(partitions, blocks // 4)
     kept = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
-    block_of = F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
+    # The text takes part, so that a key of very many rows, null among them, fills no block.
+    block_of = F.pmod(F.xxhash64(key, text), F.lit(blocks)).cast("int")
     source = docs.select(*[F.col(f"`{c}`") for c in kept], block_of.alias("_block"))
     by_block = source.groupBy("_block")  # one shuffle of the texts serves all three passes
     result = StructType([*(source.schema[c] for c in kept), StructField("n_words", LongType()), StructField("n_removed", LongType())])

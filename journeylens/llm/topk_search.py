@@ -19,6 +19,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from journeylens.llm.textarrays import ragged
+
 CANDIDATES = 16_384  # rows of a cell
 QUERIES = 1_024
 DEPTHS = (0.05, 0.2, 0.5)  # shares of the lists read before each look at the bounds
@@ -33,9 +35,8 @@ def best_in_cell(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
     up, down = np.maximum(queries, 0), np.minimum(queries, 0)
     worst, best = vectors.min(0), vectors.max(0)
     lists = np.sort(vectors, axis=0)
-    own = np.searchsorted(ids, query_ids)
-    own_row = np.flatnonzero(ids[np.minimum(own, len(ids) - 1)] == query_ids)
-    own = own[own_row]
+    own, past = (np.searchsorted(ids, query_ids, side) for side in ("left", "right"))
+    own_row, own = np.repeat(np.arange(len(queries)), past - own), ragged(own, past - own)
     few = k >= len(ids)
     least = np.full(len(queries), -np.inf)  # the k-th best lower bound so far
     left: list[np.ndarray] = [np.arange(len(ids))] * len(queries)

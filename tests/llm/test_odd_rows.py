@@ -75,3 +75,27 @@ def test_search_without_vectors(spark):
     none = spark.createDataFrame([], "id long, vector array<long>")
     one = spark.createDataFrame([(1, [1, 2])], none.schema)
     assert topk_search.top_k(none, none).count() == topk_search.top_k(one, one).count() == 0
+
+
+def test_near_copies_go_by_text_where_keys_repeat(spark):
+    texts = ["one text of some words", "quite another thing to say"]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (2, texts[1]), (None, texts[1]), (None, "only here without a key"), (None, None)]
+    kept = simhash_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    want = [(1, texts[0]), (2, texts[1]), (None, "only here without a key"), (None, None)]
+    assert sorted(map(str, map(tuple, kept.collect()))) == sorted(map(str, want))
+
+
+def test_one_passage_stays_where_keys_repeat(spark):
+    passage = " ".join(f"word{i}" for i in range(60))
+    rows = [(key, f"{name}{key} {passage}") for key in (7, None) for name in "abcdefgh"]
+    for some in (rows[:8], rows[8:], rows):
+        left = substring_dedup.remove_repeats(spark.createDataFrame(some, "doc_id long, text string")).collect()
+        assert sorted(r.n_removed for r in left) == [0] + [60] * (len(some) - 1)
+        assert next(r.doc_id for r in left if not r.n_removed) == some[0][0]
+
+
+def test_search_leaves_out_all_rows_with_the_query_id(spark):
+    rows = [(0, [9, i]) for i in range(40)] + [(i, [1, i]) for i in range(1, 30)]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    asked = spark.createDataFrame([(0, [1, 1])], table.schema)
+    assert [r.vec_id for r in topk_search.top_k(table, asked, k=3).collect()] == [29, 28, 27]
