@@ -68,19 +68,27 @@ def ingest_sessions(feed: DataFrame, store: str, checkpoint: str) -> StreamingQu
     )
 
 
-def _replace_table(path: str):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _log_changes(path: str):
+    """Writes the rows that a micro-batch changed to a folder of its own; a replayed batch writes the same one again."""
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
     return write
 
 
+def current_values(changes: DataFrame) -> DataFrame:
+    """The current row of each user from a log of changes, in which counts and dates only ever grow."""
+    values = [c for c in changes.columns if c not in ("user_id", "epoch")]
+    return changes.groupBy("user_id").agg(*[F.max(c).alias(c) for c in values])
+
+
 def running_session_counts(feed: DataFrame, since: dt.datetime, table: str, checkpoint: str) -> StreamingQuery:
     """Per-user count of distinct sessions starting at or after ``since``.
 
-    Copies count once however far apart they arrive.  After each micro-batch
-    the per-user table at ``table`` is replaced by the current counts (one row
-    per user), so a reader that starts between batches sees all users.
+    Copies count once however far apart they arrive.  Each micro-batch adds the
+    new counts of the users it touched to the log at ``table``, and leaves all
+    others alone; ``current_values`` reads the log.
     """
     use_rocksdb_state(feed.sparkSession)
     counts = (
@@ -91,16 +99,16 @@ def running_session_counts(feed: DataFrame, since: dt.datetime, table: str, chec
         .agg(F.count(F.lit(1)).alias("session_count"))
     )
     return (
-        counts.writeStream.outputMode("complete")
+        counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_table(table))
+        .foreachBatch(_log_changes(table))
         .trigger(availableNow=True)
         .start()
     )
 
 
 def running_latest_session(feed: DataFrame, table: str, checkpoint: str) -> StreamingQuery:
-    """Per-user last session-end date and distinct session count, kept current."""
+    """Per-user last session-end date and distinct session count, logged like ``running_session_counts``."""
     use_rocksdb_state(feed.sparkSession)
     latest = (
         feed.select("session_id", "user_id", "session_end")
@@ -109,9 +117,9 @@ def running_latest_session(feed: DataFrame, table: str, checkpoint: str) -> Stre
         .agg(F.max(F.to_date("session_end")).alias("latest_session"), F.count(F.lit(1)).alias("sessions"))
     )
     return (
-        latest.writeStream.outputMode("complete")
+        latest.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_table(table))
+        .foreachBatch(_log_changes(table))
         .trigger(availableNow=True)
         .start()
     )
@@ -139,12 +147,12 @@ def active_user_cohort_stream(spark: SparkSession, feed_folder: str, table: str,
                               params: SegmentationParams = DEFAULTS) -> DataFrame:
     """Run the running-count stream over what has arrived and return the active users."""
     _run(running_session_counts(session_feed(spark, feed_folder), params.since, table, checkpoint))
-    return spark.read.parquet(table).filter(F.col("session_count") > params.more_than)
+    return current_values(spark.read.parquet(table)).filter(F.col("session_count") > params.more_than)
 
 
 def user_latest_session_stream(spark: SparkSession, feed_folder: str, table: str, checkpoint: str) -> DataFrame:
     _run(running_latest_session(session_feed(spark, feed_folder), table, checkpoint))
-    return spark.read.parquet(table)
+    return current_values(spark.read.parquet(table))
 
 
 def sessions_stream_ingest(spark: SparkSession, feed_folder: str, store: str, checkpoint: str) -> DataFrame:

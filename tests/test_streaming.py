@@ -75,3 +75,17 @@ def test_profile_stream_equals_batch_profile(spark, sf0001, feed_parts):
     streamed = streams.user_profile_stream(spark, feed, store, os.path.join(out, "ckpt"))
     batch = SegmentationRun(spark, sf0001).user_profile.toPandas()
     assert_frames_match(streamed, batch, ["user_id"])
+
+
+def test_a_batch_logs_only_the_users_it_touches(spark, feed_parts):
+    sessions, parts = feed_parts
+    feed, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="latest-")
+    table, ckpt = os.path.join(out, "l"), os.path.join(out, "ck")
+    _drop_file(spark, parts[0], feed, "sessions-0.parquet")
+    streams.user_latest_session_stream(spark, feed, table, ckpt)
+    user = parts[1].agg(F.min("user_id")).first()[0]
+    _drop_file(spark, parts[1].filter(F.col("user_id") == user), feed, "sessions-1.parquet")
+    latest = streams.user_latest_session_stream(spark, feed, table, ckpt)
+    assert [r.user_id for r in spark.read.parquet(os.path.join(table, "epoch=1")).collect()] == [user]
+    want = sessions.filter(F.col("user_id") == user).select("session_id").distinct().count()
+    assert [r.sessions for r in latest.filter(F.col("user_id") == user).collect()] == [want]
