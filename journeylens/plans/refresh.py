@@ -11,8 +11,9 @@ A batch of new session rows is applied in four steps:
    and the cohort-wide hotel scaling (every row is rescaled when the bounds
    move).
 
-Apart from one scan of the stored sessions, work per batch grows with the
-touched users' sessions and the per-user table, not with the whole history.
+The session store is divided into buckets by user, and a batch reads only those
+of its users.  So work per batch grows with these buckets and the per-user
+table, not with the whole history.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from journeylens.operators import profile
 from journeylens.params import DEFAULTS, SegmentationParams
@@ -37,7 +39,9 @@ def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame |
         df = reader.parquet(path)
         df.limit(1).count()
         return df
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):  # no folder, or one without files
+            raise
         return None
 
 
@@ -45,9 +49,11 @@ class ProfileStore:
     """Session store, per-user metrics and profile kept under one folder."""
 
     def __init__(self, spark: SparkSession, root: str, users: DataFrame, flights: DataFrame, hotels: DataFrame,
-                 params: SegmentationParams = DEFAULTS):
+                 params: SegmentationParams = DEFAULTS, buckets: int = 16):
+        """``buckets`` divides the session store; it must stay the same for a store's whole life."""
         self.spark = spark
         self.root = root
+        self.buckets = buckets
         self.users, self.flights, self.hotels = users, flights, hotels
         self.params = params
 
@@ -63,12 +69,20 @@ class ProfileStore:
     def profile_path(self) -> str:
         return os.path.join(self.root, "user_profile")
 
-    def _read_or_empty(self, path: str, schema) -> DataFrame | None:
-        return read_if_present(self.spark, path, schema)
+    def _with_bucket(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int"))
 
-    def stored_sessions(self) -> DataFrame:
-        found = self._read_or_empty(self.sessions_path, schemas.SESSIONS)
-        return found if found is not None else self.spark.createDataFrame([], schemas.SESSIONS)
+    def add_sessions(self, new: DataFrame) -> None:
+        # the hint gathers each bucket into few files, but splits one that a busy account makes large
+        self._with_bucket(new).hint("rebalance", "bucket").write.partitionBy("bucket").mode("append").parquet(self.sessions_path)
+
+    def stored_sessions(self, buckets: list[int] | None = None) -> DataFrame:
+        """The stored sessions, all or those of some buckets."""
+        schema = StructType([*schemas.SESSIONS, StructField("bucket", IntegerType())])
+        found = read_if_present(self.spark, self.sessions_path, schema)
+        if found is None:
+            return self.spark.createDataFrame([], schemas.SESSIONS)
+        return (found if buckets is None else found.filter(F.col("bucket").isin(buckets))).drop("bucket")
 
     def complete_metrics(self) -> DataFrame | None:
         """The stored metrics, or None if there are none or a stop cut their writing short."""
@@ -79,20 +93,21 @@ class ProfileStore:
 
     def apply(self, batch: DataFrame) -> DataFrame:
         """Apply one batch of session rows and return the refreshed profile."""
-        stored = self.stored_sessions()
         incoming = distinct_sessions(batch)
+        buckets = [r.bucket for r in self._with_bucket(batch.select("user_id")).select("bucket").distinct().collect()]
+        stored = self.stored_sessions(buckets)
         # Copies carry the same user_id, so only the stored sessions of the
         # batch's users can repeat one of its sessions.
         batch_users = incoming.select("user_id").distinct()
         candidates = stored.select("user_id", "session_id").join(batch_users, "user_id", "left_semi")
         new = materialize(incoming.join(candidates, ["user_id", "session_id"], "left_anti"))
         if new.limit(1).count():
-            new.write.mode("append").parquet(self.sessions_path)
+            self.add_sessions(new)
         # All users of the batch, not only those with new sessions: after a stop
         # the sessions may be stored already while the metrics are not.
         previous = self.complete_metrics()
         touched = batch_users if previous is not None else self.stored_sessions().select("user_id").distinct()
-        all_sessions = self.stored_sessions()
+        all_sessions = self.stored_sessions(buckets if previous is not None else None)
         tables = SiteTables(self.users, all_sessions.join(touched, "user_id", "left_semi"), self.flights, self.hotels)
         recomputed = profile.all_user_metrics(tables, self.params.since)
         if previous is None:

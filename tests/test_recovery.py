@@ -31,11 +31,14 @@ def test_profile_survives_a_stop_after_the_sessions_were_stored(spark, sf0001, t
     half = F.crc32("session_id") % 2 == 0
     store.apply(tables.sessions.where(half))
     rest = tables.sessions.where(~half)
-    distinct_sessions(rest).write.mode("append").parquet(store.sessions_path)  # stopped here
+    store.add_sessions(distinct_sessions(rest))  # stopped here
     want = SegmentationRun(spark, sf0001).user_profile.toPandas()
     assert_frames_match(store.apply(rest), want, ["user_id"])
     os.remove(os.path.join(store.metrics_path, "_SUCCESS"))  # stopped while the metrics were written
     assert_frames_match(store.apply(rest), want, ["user_id"])
+    some = store.stored_sessions([3])
+    assert 0 < some.count() < store.stored_sessions().count()
+    assert "PartitionFilters: [isnotnull(bucket" in some._jdf.queryExecution().toString()
 
 
 def test_csv_keeps_text_that_looks_like_the_null_marker(spark, tmp_path):
