@@ -62,6 +62,9 @@ PASSAGES = (
     Template("bsd", "bsd license"),
     Template("isc", "isc license"),
     Template("cc", "creative commons attribution"),
+    # the short form, as in "CC BY-NC-SA 4.0"; "cc by" alone may mean a copy of a letter
+    *(Template("cc", f"{before} cc by") for before in ("under", "under a", "under the")),
+    *(Template("cc", f"cc by {after}") for after in ("nc", "sa", "nd", "1 0", "2 0", "2 5", "3 0", "4 0")),
     Template(
         "mit",
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",

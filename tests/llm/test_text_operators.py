@@ -103,6 +103,13 @@ def test_licenses(spark):
     assert got == {0: (0, 0, None, None, ""), 1: (5, 2, 0, 3, "mit"), 2: (4, 1, 1, 1, "gpl"), 3: (1, 0, None, None, ""), 4: (9, 0, None, None, "mit")}
 
 
+def test_short_creative_commons_notices(spark):
+    # made-up notices
+    texts = ["Notes. Licensed under CC BY-NC 4.0.", "Released under the CC BY license", "(CC-BY-SA)", "cc by-nd", "Photo: CC BY 2.5", "Send me a cc by mail"]
+    rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.labels, r.score, r.n_base, r.base_labels) for r in rows} == {i: ("cc", 1.0, 0, "") if i < 5 else ("", 0.0, 0, "") for i in range(6)}
+
+
 def test_shards_are_even_and_slots_gapless(spark):
     rows = [(i, "same text" if i % 3 == 0 else "x" * (i % 50)) for i in range(3000)] + [(None, None)]
     out = sharding.assign_shards(spark.createDataFrame(rows, "doc_id long, text string"), shards=4).toPandas()
