@@ -1,16 +1,15 @@
 """Removal of passages that an earlier document, or an earlier place in the same one, already has.
 
-Every word begins a suffix of its document.  Two suffixes that agree in their
-first ``width`` words meet in a node of that depth in the suffix tree of all
-documents.  The tree is never built as a whole:
-
-* Suffixes are split by prefixes of two lengths.  First come short prefixes,
-  and of those only one in each stretch of ``width`` words, picked by its hash,
-  so that equal passages pick equal ones.  A prefix found once is a leaf.
-* Only passages whose short prefix repeats get the long prefix of ``width``
-  words.  Groups of long prefixes are spread evenly over tasks by their hash.
-  In a group, equal prefixes are the deep inner nodes; all their suffixes but
-  the earliest are repeats.
+Every run of ``width`` words is a window.  A passage of that length or more
+repeats exactly where its windows do, so hashes of windows tell all there is to
+remove, and no suffix tree or longest repeat is needed:
+
+* First come short prefixes of windows, and of those only one in each stretch of
+  ``width`` words, picked by its hash, so that equal windows pick equal ones.
+  A window whose short prefix is found once has no copy.
+* Only the other windows are hashed as a whole, which gives the long prefixes.
+  Those are spread evenly over tasks by their hash.  Of equal ones, all but the
+  earliest are repeats.
 
 Documents are held in blocks of bounded size, and a block names each prefix
 once, so a passage in a third of all documents costs an entry for each block.
