@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from journeylens.llm.textarrays import LOWER_A_Z, WORD_BYTES, bound_batches, byte_table, row_chunks, span_hashes, text_buffers, window_hashes, word_spans
@@ -109,6 +109,53 @@ def _windows(texts: DataFrame, width: int, wanted: np.ndarray | None = None) ->
     return texts.mapInArrow(cut, "id long, row long, window long, at long, slots array<long>, total long")
 
 
+def _phrases(texts: DataFrame, width: int, wanted: np.ndarray | None = None) -> DataFrame:
+    """Texts of fewer than ``width`` words as one ``phrase`` each, with numbers, names and units as they stand.
+
+    With ``wanted``, a bitmap of phrases, every run of so few words in a text of any length, once for each text.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = text_buffers(batch.column(1))
+            for a, b in row_chunks(offsets):
+                form, hidden, before = template_form(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a])
+                plain = np.where(form > _UNIT, form, hidden | np.uint64(4))
+                for size in range(1, width):
+                    phrase = window_hashes(plain, size)
+                    row = np.searchsorted(before, np.arange(len(phrase)), side="right") - 1
+                    if wanted is None:
+                        some = np.diff(before)[row] == size
+                        some &= before[row] == np.arange(len(phrase))
+                    else:
+                        some = wanted[phrase % np.uint64(FILTER_BITS)] & (np.arange(len(phrase)) + size <= before[row + 1])
+                    row, phrase = np.unique(np.stack([row[some], phrase[some].view(np.int64)]), axis=1)
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row + a)), pa.array(phrase)], names=["id", "phrase"])
+
+    bound_batches(texts)
+    return texts.select("id", "text").mapInArrow(cut, "id long, phrase long")
+
+
+def _bitmap(table: DataFrame, column: str) -> np.ndarray:
+    """Which remainders the hashes of a column leave: of bounded size, however many there are."""
+    bits = table.select(F.expr(f"({column} % {FILTER_BITS} + {FILTER_BITS}) % {FILTER_BITS}").alias("bit")).distinct()
+    wanted = np.zeros(FILTER_BITS, bool)
+    wanted[bits.toPandas()["bit"].to_numpy(np.int64)] = True
+    return wanted
+
+
+def _slots(steps: Column) -> Column:
+    return F.array_distinct(F.flatten(steps["pairs"]))
+
+
+def _one_to_one(slots: Column) -> Column:
+    return (F.size(slots) == F.size(F.array_distinct(slots["item_slots"]))) & (F.size(slots) == F.size(F.array_distinct(slots["slots"])))
+
+
+def _differing(slots: Column) -> Column:
+    return F.filter(slots, lambda x: x["item_slots"] != x["slots"])
+
+
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
@@ -117,15 +164,21 @@ def find_leaks(
     text: str = "text",
     width: int = 5,
     share: float = 0.5,
+    run: int = 13,
 ) -> DataFrame:
     """Which documents hold which benchmark items: ``key``, ``item``, ``share`` and ``changed``.
 
     A document holds an item if at least ``share`` of the item's windows of
     ``width`` words in template form stand in it, in runs along which numbers,
-    names and units correspond one to one.  ``changed`` tells whether any of them
-    differs, as in a question with new figures.
-
-    An item shorter than a window must be all there is to the document.  Null and
+    names and units correspond one to one.  Of a long item, ``run`` words in a row
+    that correspond in this way are enough, whatever their share; no more than
+    half as many numbers, names and units may differ in them, or any two tables of
+    figures would match.  ``changed`` tells whether any of them differs, as in a
+    question with new figures.
+
+    An item shorter than a window is found wherever all its words stand in a row;
+    with other numbers, names or units only if it is all there is to the document,
+    as the few words left would fit many texts that have nothing to do with it.  Null and
     empty texts match nothing.  Repeated rows of either table give one result for
     each key and item, rows without a key or item id none.
     """
@@ -134,24 +187,41 @@ def find_leaks(
         rows = table.select(F.col(name).cast("long").alias("id"), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
         sides.append(rows.where("id is not null"))
     items = _windows(sides[0].dropDuplicates(["id", "text"]), width)
-    bits = items.select(F.expr(f"(window % {FILTER_BITS} + {FILTER_BITS}) % {FILTER_BITS}").alias("bit")).distinct()
-    wanted = np.zeros(FILTER_BITS, bool)
-    wanted[bits.toPandas()["bit"].to_numpy(np.int64)] = True  # of bounded size, however many items there are
+    wanted = _bitmap(items, "window")
 
     of_item = items.select("window", F.col("id").alias("item"), F.col("row").alias("item_row"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), F.col("total").alias("item_total"))
     met = _windows(sides[1], width, wanted).drop("total").join(of_item, "window")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
-    run = met.groupBy("id", "row", "item", "item_row", "item_total", (F.col("at") - F.col("item_at")).alias("shift")).agg(
-        F.collect_set("item_at").alias("places"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("slots")
+    step = F.struct("item_at", pairs.alias("pairs"))
+    matches = met.groupBy("id", "row", "item", "item_row", "item_total", (F.col("at") - F.col("item_at")).alias("shift")).agg(
+        F.sort_array(F.collect_list(step)).alias("steps")
     )
-    kinds = [F.size(F.array_distinct(f"slots.{side}")) for side in ("item_slots", "slots")]
-    fitting = run.where((F.size("slots") == kinds[0]) & (F.size("slots") == kinds[1]))
-    differs = F.exists("slots", lambda x: x["item_slots"] != x["slots"])
-    places = fitting.select("id", "row", "item", "item_row", "item_total", differs.alias("changed"), F.explode("places").alias("place"))
+    size = max(1, run - width + 1)  # windows in a run
+
+    def corresponds(start: Column) -> Column:
+        steps = F.slice("steps", start, size)
+        gapless = F.element_at(steps, -1)["item_at"] - F.element_at(steps, 1)["item_at"] == size - 1
+        return gapless & _one_to_one(_slots(steps)) & (2 * F.size(_differing(_slots(steps))) <= run)
+
+    starts = F.when(F.size("steps") >= size, F.sequence(F.lit(1), F.size("steps") - size + 1)).otherwise(F.array().cast("array<int>"))
+    matches = matches.withColumn("runs", F.filter(starts, corresponds))
+    in_runs = F.array_distinct(F.flatten(F.transform("runs", lambda start: F.slice("steps", start, size))))
+    fitting = matches.withColumn("steps", F.when(_one_to_one(_slots(F.col("steps"))), F.col("steps")).otherwise(in_runs))
+    places = fitting.select(
+        "id", "row", "item", "item_row", "item_total", (F.size(_differing(_slots(F.col("steps")))) > 0).alias("changed"),
+        (F.size("runs") > 0).alias("has_run"), F.explode("steps.item_at").alias("place"),
+    )
     held = places.groupBy("id", "row", "item", "item_row", "item_total").agg(
-        (F.count_distinct("place") / F.col("item_total")).alias("share"), F.max("changed").alias("changed")
+        (F.count_distinct("place") / F.col("item_total")).alias("share"), F.max("changed").alias("changed"), F.max("has_run").alias("has_run")
     )
-    best = held.where(F.col("share") >= share).groupBy("id", "item").agg(F.max("share").alias("share"), F.min("changed").alias("changed"))
+    found = held.where((F.col("share") >= share) | F.col("has_run")).select("id", "item", "share", "changed")
+
+    short = _phrases(sides[0], width)
+    wanted = _bitmap(short, "phrase")
+    if wanted.any():
+        whole = _phrases(sides[1], width, wanted).join(short.select("phrase", F.col("id").alias("item")).distinct(), "phrase")
+        found = found.unionByName(whole.select("id", "item", F.lit(1.0).alias("share"), F.lit(False).alias("changed")))
+    best = found.groupBy("id", "item").agg(F.max("share").alias("share"), F.min("changed").alias("changed"))
     return best.select(F.col("id").alias(key), F.col("item").alias(item), "share", "changed")
 
 

@@ -96,6 +96,22 @@ def test_changed_questions_are_found_if_their_slots_correspond(spark):
     assert found == {1: False, 2: True}
 
 
+def test_long_quotes_and_short_items_are_found(spark):
+    # made-up items: one of 250 words with a row of figures in it, and a short one
+    words = [f"w{chr(97 + i // 26)}{chr(97 + i % 26)}" for i in range(250)]
+    words[110], words[115], words[130] = "Tom", "7", "Tom"
+    words[200:220] = [str(i) for i in range(100, 120)]
+    quote, other = " ".join(words[100:125]), " ".join(str(i) for i in range(500, 520))
+    texts = [
+        f"so it said {quote} and no more", f"so {quote.replace('7', '9')} and", " ".join(words[20:30]), " ".join(words).replace("Tom", "Bob", 1),
+        "Asked for the capital of France, he left", "the capital of Spain", other, "of France the capital",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "Capital of France?")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): r.changed for r in decontamination.find_leaks(docs, items).collect()}
+    assert found == {(0, 1): False, (1, 1): True, (3, 1): True, (4, 2): False}
+
+
 def test_licenses(spark):
     texts = [None, "!MIT license, the mit-License", "GNU General Public License", "licence", "Permission is hereby granted, free of charge, to all"]
     rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
