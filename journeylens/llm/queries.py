@@ -12,12 +12,14 @@ from journeylens.llm import (
     decontamination,
     language_id,
     license_scan,
+    minhash_dedup,
     sharding,
     simhash_dedup,
     substring_dedup,
     token_counts,
     topk_search,
     toxicity,
+    whitening,
 )
 
 
@@ -62,6 +64,12 @@ def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def document_near_copies(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that have at least 80 % of their distinct word pairs in common; the first of each is kept."""
+    groups = minhash_dedup.near_copies(_table(spark, base, "documents").select("doc_id", "text"), words=2, percent=80)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
 def document_repeated_passages(spark: SparkSession, base: str) -> DataFrame:
     """What is left of every document once passages of 20 words or more that came earlier are cut."""
     docs = _table(spark, base, "documents").select("doc_id", "text")
@@ -78,11 +86,32 @@ def document_shards(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+_FINITE = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
+
+
+def whitened_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Every embedding on the 32 strongest components, each with variance 1 and independent of the others."""
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64) + 1_000_000)
+    vectors = _table(spark, base, "embeddings").where(_FINITE).select("vec_id", steps.alias("vector"))
+    model = whitening.fit_whitening(vectors, components=32)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    values = whitening.whiten(vectors, model).select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened"))
+    return values.select(
+        "vec_id",
+        (F.col("at") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.element_at(F.lit(model.explained.tolist()), F.col("at") + 1).alias("explained"),
+        F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, base: str) -> DataFrame:
     """The 5 best matches of every 50th embedding among all others, by inner product of 8-bit steps."""
-    finite = "embedding is not null and not exists(embedding, x -> x is null or isnan(x) or abs(x) = double('infinity'))"
     steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 256))
-    vectors = _table(spark, base, "embeddings").where(finite).select(F.col("vec_id").alias("id"), steps.alias("vector"))
+    vectors = _table(spark, base, "embeddings").where(_FINITE).select(F.col("vec_id").alias("id"), steps.alias("vector"))
     return topk_search.top_k(vectors, vectors.where("id % 50 = 0"), k=5)
 
 
