@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -42,6 +43,15 @@ def zscored(x: Column, mean: Column, std: Column) -> Column:
     )
 
 
+def spread(of: Callable[[Column], Column], x: Column) -> Column:
+    """An aggregate such as a deviation or variance of ``x``, exactly 0 if all values are equal.
+
+    Partial results of a constant that has no exact binary form merge to a value
+    near 1e-17, which would pass for a real spread.
+    """
+    return F.when(F.min(x) == F.max(x), F.lit(0.0)).otherwise(of(x))
+
+
 def ntz_literal(value: dt.datetime) -> Column:
     """A timestamp_ntz literal; built from text so no time zone can shift it."""
     return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")

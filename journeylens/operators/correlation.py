@@ -7,6 +7,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from journeylens.functions.columns import spread
+
 
 def feature_correlation(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
     """Long-form correlation matrix: feature_a, feature_b, corr for every ordered pair.
@@ -22,7 +24,7 @@ def feature_correlation(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
     spark = df.sparkSession
     data = df.select(*[F.col(c).cast("double") for c in columns]).na.drop()
-    deviations = data.agg(*[F.stddev_pop(c).alias(c) for c in columns]).first()
+    deviations = data.agg(*[spread(F.stddev_pop, F.col(c)).alias(c) for c in columns]).first()
     rows = []
     if deviations is not None and data.limit(2).count() > 1:
         vectors = VectorAssembler(inputCols=list(columns), outputCol="__features").transform(data)

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from journeylens.functions.columns import minmax_scaled, ntz_literal, zscored
+from journeylens.functions.columns import minmax_scaled, ntz_literal, spread, zscored
 from journeylens.params import FEATURES
 
 # Length of the 365.25-day year used for age, in seconds.
@@ -60,7 +60,7 @@ def feature_statistics(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
             F.min(col).alias(s["min"]),
             F.max(col).alias(s["max"]),
             F.avg(col).alias(s["mean"]),
-            F.stddev_pop(col).alias(s["std"]),
+            spread(F.stddev_pop, col).alias(s["std"]),
         ]
     return df.agg(*aggs)
 

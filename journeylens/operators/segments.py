@@ -24,6 +24,9 @@ LABEL_RULES: tuple[tuple[str, float, str], ...] = (
 )
 LABEL_PREFIX = "Cluster Type: "
 
+# Of the price sketches; ranks are then off by less than 0.2 % of the trips.
+SKETCH_SIZE = 2000
+
 
 def clustered(df: DataFrame, clusters: DataFrame) -> DataFrame:
     """Rows of ``df`` whose user has a non-NULL cluster, with that cluster."""
@@ -123,6 +126,29 @@ def segment_monthly_review(tables: SiteTables, clusters: DataFrame, tribes: Data
     )
 
 
+def segment_price_summaries(tables: SiteTables, clusters: DataFrame) -> DataFrame:
+    """Trip prices of each segment and month as a small sketch, with their number.
+
+    Sketches merge, so any longer period follows from its months without the
+    sessions.  A trip that is cancelled counts its price again, as in the spend
+    reports; one without any known price is left out.
+    """
+    sessions = distinct_sessions(tables.sessions.where("trip_id is not null").select("session_id", "user_id", "session_start", "trip_id"))
+    rows = session_trip_rows(sessions, tables.flights, tables.hotels, ("base_fare_usd",), ("rooms", "hotel_per_room_usd"))
+    parts = as_double(F.col("hotel_per_room_usd") * F.col("rooms")), as_double("base_fare_usd")
+    priced = rows.where(F.coalesce(*parts).isNotNull()).withColumn("price", zero_if_null(parts[0]) + zero_if_null(parts[1]))
+    month = F.trunc(F.to_date("session_start"), "month").alias("month")
+    return clustered(priced, clusters).groupBy("cluster", month).agg(F.count("price").alias("trips"), F.kll_sketch_agg_double("price", SKETCH_SIZE).alias("prices"))
+
+
+def segment_spend_quantiles(summaries: DataFrame) -> DataFrame:
+    """Median, 90 % and 99 % quantile of trip prices per segment and month, and per segment over all months (month NULL)."""
+    merged = summaries.groupBy("cluster").agg(F.sum("trips").alias("trips"), F.kll_merge_agg_double("prices", SKETCH_SIZE).alias("prices"))
+    both = summaries.unionByName(merged.withColumn("month", F.lit(None).cast("date")))
+    quantiles = {"median_usd": 0.5, "p90_usd": 0.9, "p99_usd": 0.99}
+    return both.select("cluster", "month", "trips", *[F.kll_sketch_get_quantile_double("prices", F.lit(q)).alias(name) for name, q in quantiles.items()])
+
+
 def segment_rule_labels(minmax: DataFrame, clusters: DataFrame) -> DataFrame:
     """Per cluster: mean of each rule column and the label built from LABEL_RULES."""
     means = clustered(minmax, clusters).groupBy("cluster").agg(

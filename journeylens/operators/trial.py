@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from journeylens.functions.columns import spread
 from journeylens.functions.ordering import with_position
 
 TRIAL_METRICS = ("total_sessions", "conversion_rate", "total_usd_spent")
@@ -57,8 +58,8 @@ def trial_report(groups: DataFrame, metrics: DataFrame) -> DataFrame:
         F.count(control).alias("control_users"),
         F.avg(treated).alias("treatment_mean"),
         F.avg(control).alias("control_mean"),
-        F.var_samp(treated).alias("v1"),
-        F.var_samp(control).alias("v2"),
+        spread(F.var_samp, treated).alias("v1"),
+        spread(F.var_samp, control).alias("v2"),
     )
     n1, n2, v1, v2 = (F.col(c) for c in ("treatment_users", "control_users", "v1", "v2"))
     testable = (n1 > 1) & (n2 > 1) & (v1 + v2 > 0)

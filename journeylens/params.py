@@ -36,13 +36,15 @@ class SegmentationParams:
     since / more_than choose the active cohort: users with strictly more than
     ``more_than`` distinct sessions starting on or after ``since``.  ``as_of``
     fixes the clock for age and recency so results never depend on when a job
-    runs.  Perk trials measure sessions from ``trial_since`` on.
+    runs.  Perk trials measure sessions from ``trial_since`` on, and destination
+    suggestions learn from what was booked before ``learn_until``.
     """
 
     since: dt.datetime = dt.datetime(2023, 1, 4)
     more_than: int = 7
     as_of: dt.datetime = dt.datetime(2023, 8, 8)
     trial_since: dt.datetime = dt.datetime(2023, 6, 1)
+    learn_until: dt.datetime = dt.datetime(2023, 6, 1)
     k: int = 5
     max_assignments: int = 300
     restarts: int = 10

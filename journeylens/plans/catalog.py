@@ -15,7 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from journeylens.functions.columns import zero_if_null
-from journeylens.operators import affinity, cohort, correlation, detail, distance, features, kmeans, perks, profile, retention, segments
+from journeylens.operators import (
+    affinity,
+    churn,
+    cohort,
+    correlation,
+    detail,
+    distance,
+    features,
+    kmeans,
+    nearby,
+    patterns,
+    perks,
+    profile,
+    retention,
+    returning,
+    segments,
+    stays,
+)
 from journeylens.params import CORRELATION_FEATURES, DEFAULTS
 from journeylens.plans.stages import SegmentationRun
 from journeylens.sources.tables import SiteTables, read_table
@@ -56,6 +73,33 @@ def signup_retention(spark: SparkSession, base: str) -> DataFrame:
     return retention.signup_retention(read_table(spark, base, "users"), read_table(spark, base, "sessions"))
 
 
+def user_churn_curve(spark: SparkSession, base: str) -> DataFrame:
+    return churn.user_churn_curve(read_table(spark, base, "users"), read_table(spark, base, "sessions"), DEFAULTS.as_of.date())
+
+
+# -- trips ------------------------------------------------------------------------
+def last_trip_before_session(spark: SparkSession, base: str) -> DataFrame:
+    return returning.last_trip_before_session(read_table(spark, base, "sessions"))
+
+
+def overlapping_stays(spark: SparkSession, base: str) -> DataFrame:
+    return stays.overlapping_stays(read_table(spark, base, "sessions"), read_table(spark, base, "hotels"))
+
+
+def nearby_destinations(spark: SparkSession, base: str) -> DataFrame:
+    return nearby.nearby_destinations(read_table(spark, base, "flights"))
+
+
+def destination_sequences(spark: SparkSession, base: str) -> DataFrame:
+    tables = SiteTables.read(spark, base)
+    return patterns.destination_sequences(tables.users, tables.sessions, tables.flights)
+
+
+def booking_rules(spark: SparkSession, base: str) -> DataFrame:
+    tables = SiteTables.read(spark, base)
+    return patterns.booking_rules(tables.sessions, tables.flights, tables.hotels)
+
+
 # -- per-user metrics -----------------------------------------------------------
 def user_spend_summary(spark: SparkSession, base: str) -> DataFrame:
     return profile.user_spend_summary(_run(spark, base).cohort_metrics)
@@ -300,6 +344,18 @@ def perk_assignment_job(spark: SparkSession, base: str) -> DataFrame:
     return jobs.perk_assignment_job(spark, base, _out(spark, "perk_assignment_job", base))
 
 
+def segment_spend_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.segment_spend_quantiles_job(spark, base, _out(spark, "segment_spend_quantiles", base))
+
+
+def user_destination_suggestions(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.destination_suggestions_job(spark, base, _out(spark, "user_destination_suggestions", base))
+
+
 def segment_monthly_review_job(spark: SparkSession, base: str) -> DataFrame:
     from journeylens.plans import jobs
 
@@ -362,6 +418,13 @@ def user_latest_session_stream(spark: SparkSession, base: str) -> DataFrame:
     return sessions.user_latest_session_stream(spark, _feed(base), f"{out}/latest", f"{out}/checkpoint")
 
 
+def user_inactivity_stream(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.streaming import inactivity
+
+    out = _stream_run(spark, "user_inactivity_stream", base)
+    return inactivity.user_inactivity_stream(spark, _feed(base), f"{out}/activity", f"{out}/checkpoint")
+
+
 def user_profile_stream(spark: SparkSession, base: str) -> DataFrame:
     from journeylens.plans.refresh import ProfileStore
     from journeylens.streaming import sessions

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from journeylens.functions.columns import ntz_literal
-from journeylens.operators import detail, perks, profile, segments, trial
+from journeylens.operators import detail, perks, profile, segments, suggestions, trial
 from journeylens.operators.reconciliation import booking_issues
 from journeylens.params import DEFAULTS, SegmentationParams
 from journeylens.plans.refresh import read_if_present
@@ -128,6 +128,26 @@ def segment_report_job(spark: SparkSession, base: str, out: str, params: Segment
     return _write(segment_report(run), os.path.join(out, "segment_report"))
 
 
+def segment_spend_quantiles_job(spark: SparkSession, base: str, out: str, params: SegmentationParams = DEFAULTS) -> DataFrame:
+    """Store the price summaries of each segment and month, and read all quantiles from them."""
+    run = SegmentationRun(spark, base, params)
+    return segments.segment_spend_quantiles(_write(segments.segment_price_summaries(run.tables, run.clusters), os.path.join(out, "price_summaries")))
+
+
+def destination_suggestions_job(spark: SparkSession, base: str, out: str, params: SegmentationParams = DEFAULTS) -> DataFrame:
+    """Store ten suggestions for each user, and beside them a report of how many later bookings they
+    foresaw (``learned``), next to the most booked destinations (``popular``)."""
+    tables = SiteTables.read(spark, base)
+    bookings = materialize(suggestions.first_bookings(tables.users, tables.sessions, tables.flights))
+    learned, popular = suggestions.destination_suggestions(bookings, params.learn_until)
+    stored = _write(learned, os.path.join(out, "suggestions"))
+    shares = [suggestions.foreseen_share(s, bookings, params.learn_until).withColumn("by", F.lit(name)) for s, name in ((stored, "learned"), (popular, "popular"))]
+    report = _write(shares[0].unionByName(shares[1]), os.path.join(out, "foreseen"))
+    for row in report.collect():
+        log.info("%s suggestions foresaw later bookings of %s of %d users", row["by"], row.foreseen, row.users)
+    return stored
+
+
 def perk_assignment_job(spark: SparkSession, base: str, out: str, params: SegmentationParams = DEFAULTS) -> DataFrame:
     """Bring the stored user-perk table in line with the current segmentation.
 

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from journeylens.operators import correlation, features
+from journeylens.operators import correlation, features, trial
 
 COLS = ("a", "b", "c", "d")
 
@@ -65,3 +66,19 @@ def test_null_feature_values_stay_null(spark):
     mm = {r.user_id: r.scaled_a for r in features.features_minmax(df, ("a",)).collect()}
     assert z[2] is None and mm[2] is None
     assert z[1] == pytest.approx(-1) and mm[3] == 1
+
+
+def test_a_constant_without_exact_binary_form_has_no_spread(spark):
+    """Partial results of 0.1 from partitions of different size merge to a deviation that is not quite 0."""
+    parts = [spark.createDataFrame([(i, 0.1, float(i)) for i in ids], "user_id long, same double, other double").coalesce(1) for ids in (range(38), range(38, 58))]
+    rows = parts[0].union(parts[1])
+    assert {r.same_zscaled for r in features.features_zscore(rows, ("same", "other")).collect()} == {0.0}
+    stats = features.feature_statistics(rows, ("same",))
+    others = spark.createDataFrame([(99, 0.4)], "user_id long, same double")
+    assert [r.same_zscaled for r in features.features_zscore(others, ("same",), stats).collect()] == [0.0]
+    found = {(r.feature_a, r.feature_b): r["corr"] for r in correlation.feature_correlation(rows, ("same", "other")).collect()}
+    assert found == {("same", "same"): None, ("same", "other"): None, ("other", "same"): None, ("other", "other"): 1.0}
+    groups = rows.select("user_id", F.lit(0).alias("cluster"), (F.col("user_id") % 2 == 0).alias("treated"))
+    metrics = rows.select("user_id", F.col("same").alias("total_sessions"), F.col("same").alias("conversion_rate"), F.col("other").alias("total_usd_spent"))
+    tested = {r.metric: r.p_value for r in trial.trial_report(groups, metrics).collect()}
+    assert tested["total_sessions"] is None and tested["conversion_rate"] is None and tested["total_usd_spent"] is not None

@@ -7,6 +7,7 @@ import os
 import shutil
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -15,8 +16,9 @@ from journeylens.params import DEFAULTS
 from journeylens.plans.refresh import ProfileStore
 from journeylens.plans.stages import SegmentationRun
 from journeylens.sources.tables import SiteTables, distinct_sessions, read_table
+from journeylens.streaming import inactivity
 from journeylens.streaming import sessions as streams
-from tests.compare import assert_frames_match
+from tests.compare import assert_frames_match, duckdb_result
 
 
 def _drop_file(spark, df, feed, name):
@@ -89,3 +91,24 @@ def test_a_batch_logs_only_the_users_it_touches(spark, feed_parts):
     assert [r.user_id for r in spark.read.parquet(os.path.join(table, "epoch=1")).collect()] == [user]
     want = sessions.filter(F.col("user_id") == user).select("session_id").distinct().count()
     assert [r.sessions for r in latest.filter(F.col("user_id") == user).collect()] == [want]
+
+
+def test_silences_equal_batch_after_late_sessions_and_a_restart(spark, sf0001, feed_parts):
+    _, parts = feed_parts
+    feed, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="silence-")
+    table, ckpt = os.path.join(out, "activity"), os.path.join(out, "ck")
+    _drop_file(spark, parts[0], feed, "sessions-0.parquet")
+    early = inactivity.user_inactivity_stream(spark, feed, table, ckpt).count()
+    _drop_file(spark, parts[1], feed, "sessions-1.parquet")
+    _drop_file(spark, parts[2], feed, "sessions-2.parquet")
+    found = inactivity.user_inactivity_stream(spark, feed, table, ckpt)
+    want = duckdb_result(sf0001, inactivity.USER_INACTIVITY_SQL)
+    assert early != len(want)  # later sessions split and withdrew some
+    assert_frames_match(found, want, ["user_id", "silent_since"])
+
+
+def test_spans_join_below_the_gap_only():
+    begins, ends = inactivity.joined_spans(np.array([50, 0, 19, 9]), np.array([60, 5, 19, 9]), 11)
+    assert begins.tolist() == [0, 50] and ends.tolist() == [19, 60]
+    begins, ends = inactivity.joined_spans(np.array([0, 11]), np.array([0, 11]), 11)
+    assert begins.tolist() == [0, 11]
