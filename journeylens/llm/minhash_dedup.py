@@ -1,16 +1,17 @@
 """Near copies by the Jaccard similarity of word shingles, found through bottom-k sketches.
 
-One hash function serves all: the ``SKETCH`` smallest hashes of a text's
-shingles are its sketch.  Inverted lists of the retained values bring similar
-texts together; the union of two sketches is a sketch of the union and estimates
-their similarity; the whole sets then decide.
-
-Two things keep long lists cheap.  Texts over the threshold share more than
-``LEAST`` of their sketches, so they still meet if only the values that fewest
-texts hold are listed: common phrases never make a list.  What is left of long
-lists are large groups of near copies.  There one text, the one with most in
+One hash function serves all.  Shingles fall into ``CLASSES`` by their hash, and
+of each class a text retains the ``KEPT`` smallest.  What two texts retain of a
+class is equal if none of it is only in one of them, so that similar texts agree
+in many classes and others, which share a phrase here and there, in none.
+Inverted lists of what is retained bring texts together.  The ``SKETCH`` smallest
+hashes of all estimate the similarity of two texts, since the union of two
+sketches holds a sketch of the union; whole sets then decide.
+
+Large groups of near copies make long lists.  There one text, the one with most in
 common with the others, is compared with the whole list, and only texts that are
-not linked to it are compared with the rest.
+not linked to it are compared with the rest: with sketches first, and with whole
+sets where those come close.
 """
 
 from __future__ import annotations
@@ -26,8 +27,10 @@ from journeylens.llm.components import connected_components
 from journeylens.llm.textarrays import LOWER_A_Z, NOT_WHITE, extend, mixed, ragged, row_chunks, span_hashes, text_buffers, window_hashes, word_spans
 from journeylens.session import materialize
 
+# Two texts with similarity 0.8 agree in a class with chance 0.8**3, and in none of 32 once in 10**10 pairs.
+CLASSES, KEPT = 32, 3
 SKETCH = 64
-# Of two texts with similarity 0.8, fewer than 30 of the 64 smallest hashes are shared once in 10**9 pairs.
+# Of such texts, fewer than 30 of the 64 smallest hashes are shared once in 10**9 pairs.
 LEAST = 29 / 64
 BLOCK = 1 << 18  # shingles of a block of texts that are compared with others
 
@@ -69,8 +72,24 @@ def _prints(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return mixed(sums[edges[1:]] - sums[edges[:-1]]).view(np.int64)
 
 
-def similar(query: np.ndarray, values: np.ndarray, edges: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
-    """Which sets have at least ``percent`` of the union with ``query`` in common; all are sorted."""
+def retained(values: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the smallest values of each class that a set has any of, end to end, and where each set's begin."""
+    sizes = np.diff(edges)
+    group = np.repeat(np.arange(len(sizes)), sizes) * CLASSES + (values % np.uint64(CLASSES)).astype(np.int64)
+    order = np.argsort(group, kind="stable")
+    group = group[order]
+    leads = np.flatnonzero(np.append(True, group[1:] != group[:-1])[: len(group)])
+    lengths = np.minimum(np.diff(np.append(leads, len(group))), KEPT)
+    sums = np.append(np.uint64(0), np.cumsum(mixed(values[order[ragged(leads, lengths)]])))
+    ends = np.cumsum(lengths)
+    return mixed(sums[ends] - sums[ends - lengths]), np.searchsorted(group[leads], np.arange(len(sizes) + 1) * CLASSES)
+
+
+def similar(query: np.ndarray, values: np.ndarray, edges: np.ndarray, sketches: np.ndarray, percent: int | None) -> np.ndarray:
+    """Which sets have at least ``percent`` of the union with ``query`` in common; all are sorted.
+
+    Without ``percent``, which may have by what their sketches tell.
+    """
     own, held = query[:SKETCH], np.minimum(np.diff(edges), SKETCH)
     at = np.searchsorted(own, sketches)
     both = (own[np.minimum(at, len(own) - 1)] == sketches) & (np.arange(SKETCH) < held[:, None])
@@ -78,6 +97,8 @@ def similar(query: np.ndarray, values: np.ndarray, edges: np.ndarray, sketches:
     place = np.arange(SKETCH) + at - (np.cumsum(both, axis=1) - both)
     union = np.minimum(len(own) + held - both.sum(1), SKETCH)
     maybe = np.flatnonzero((both & (place < SKETCH)).sum(1) > LEAST * union)
+    if percent is None:
+        return maybe
     sizes = np.diff(edges)[maybe]
     some = values[ragged(edges[:-1][maybe], sizes)]
     hit = query[np.minimum(np.searchsorted(query, some), len(query) - 1)] == some
@@ -86,39 +107,32 @@ def similar(query: np.ndarray, values: np.ndarray, edges: np.ndarray, sketches:
 
 
 def _families(sets: DataFrame) -> DataFrame:
-    """``family`` and ``print``: the texts that share a listed value with the text that the family is named for, itself included."""
-    values = sets.select("print", F.size("sketch").alias("size"), F.explode("sketch").alias("value"))
+    """``family`` and ``print``: the texts that share a list with the text that the family is named for, itself included."""
+    values = sets.select("print", F.explode("retained").alias("value"))
     held = values.groupBy("value").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
-    own = Window.partitionBy("print")
-    known = values.join(held, "value").select(
-        "print",
-        "value",
-        F.sum("held").over(own).alias("weight"),
-        # values that no other text holds come first and make no list
-        (F.col("size") - F.count(F.lit(1)).over(own) + F.row_number().over(own.orderBy("held", "value"))).alias("place"),
-        (F.col("size") - F.floor(F.col("size") * LEAST)).alias("last"),
-    )
-    listed = materialize(known.where("place <= last").select("print", "value", "weight"))
-    tops = listed.groupBy("value").agg(F.max(F.struct("weight", "print")).alias("top"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
-    return materialize(listed.join(tops, "value").select(F.col("top.print").alias("family"), "print").distinct())
+    weight = F.sum("held").over(Window.partitionBy("print")).alias("weight")
+    listed = materialize(values.join(held, "value").select("print", "value", weight))
+    tops = listed.groupBy("value").agg(F.max(F.struct("weight", "print")).alias("top"))
+    return listed.join(tops, "value").select(F.col("top.print").alias("family"), "print").distinct()
 
 
-def _compare(members: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
-    """Links ``family``, ``a``, ``b`` between texts asked about and members of their family: enough to connect all that are similar.
+def _compare(members: DataFrame, sets: DataFrame, percent: int | None) -> DataFrame:
+    """Links ``family``, ``a``, ``b`` from members that are ``asked`` about to others of their family: enough to connect all that are similar.
 
-    Both have ``family``, ``print`` and ``set``; members also ``linked``, which says that they are known to be connected.
+    Members are ``linked`` if they are known to be connected with each other.
     """
-    blocks = [
-        t.groupBy("family").agg(F.ceil(F.sum(F.size("set")) / BLOCK).cast("int").alias(name)) for t, name in ((members, "columns"), (asked, "rows"))
-    ]
-    grid = blocks[0].join(blocks[1], "family")
+    share = F.col("size") / BLOCK
+    grid = members.groupBy("family").agg(
+        F.ceil(F.sum(share)).cast("int").alias("columns"), F.ceil(F.sum(F.when(F.col("asked"), share))).cast("int").alias("rows")
+    )
+    placed = members.join(grid.where("rows > 0"), "family")
 
     def dealt(texts: DataFrame, own: str, other: str) -> DataFrame:
         """Each text in its own block, once for every block of the other side."""
         every = F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1))
-        return texts.join(grid, "family").withColumn(own, F.pmod(F.xxhash64("print"), F.col(f"{own}s")).cast("int")).withColumn(other, every)
-
-    across, down = dealt(members, "column", "row"), dealt(asked, "row", "column")
+        cells = texts.withColumn(own, F.pmod(F.xxhash64("print"), F.col(f"{own}s")).cast("int")).withColumn(other, every)
+        # both sides come from one table; new names for its columns tell them apart
+        return cells.join(sets, "print").select(*[F.col(c).alias(c) for c in ("family", "row", "column", "print", "set", "linked")])
 
     def links(held: pa.Table, wanted: pa.Table) -> pa.Table:
         a, b = [], []
@@ -126,8 +140,7 @@ def _compare(members: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
             names = held["print"].to_numpy()
             values = pc.list_flatten(held["set"]).to_numpy().view(np.uint64)
             edges = np.append(0, np.cumsum(pc.list_value_length(held["set"]).to_numpy())).astype(np.int64)
-            first = np.minimum(edges[:-1, None] + np.arange(SKETCH), len(values) - 1)
-            sketches = values[first]
+            sketches = values[np.minimum(edges[:-1, None] + np.arange(SKETCH), len(values) - 1)]
             # one label for all that are connected so far
             label = np.where(held["linked"].to_numpy(), -1, np.arange(len(names)))
             for name, query in zip(wanted["print"].to_pylist(), wanted["set"]):
@@ -137,15 +150,23 @@ def _compare(members: DataFrame, asked: DataFrame, percent: int) -> DataFrame:
                 b += names[near[one]].tolist()
                 if len(groups) > 1:
                     label[np.isin(label, groups)] = groups[0]
-        return pa.table({"family": pa.array([wanted["family"][0].as_py()] * len(a) if a else [], pa.int64()), "a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+        family = [wanted["family"][0].as_py()] * len(a) if a else []
+        return pa.table({name: pa.array(column, pa.int64()) for name, column in (("family", family), ("a", a), ("b", b))})
 
     cell = ["family", "row", "column"]
-    # both sides come from one table; new names for its columns tell them apart
-    columns = [F.col(c).alias(c) for c in (*cell, "print", "set")]
-    cells = across.select(*columns, "linked").groupBy(*cell).cogroup(down.select(*columns).groupBy(*cell))
+    cells = dealt(placed, "column", "row").groupBy(*cell).cogroup(dealt(placed.where("asked"), "row", "column").groupBy(*cell))
     return cells.applyInArrow(links, "family long, a long, b long")
 
 
+def _links(members: DataFrame, sets: DataFrame, percent: int | None = None) -> DataFrame:
+    """Links of all families: first to the text that each is named for, then from those that are not linked to it."""
+    named = members.withColumns({"linked": F.lit(False), "asked": F.col("print") == F.col("family")})
+    to_first = materialize(_compare(named, sets, percent))
+    found = to_first.select("family", F.col("b").alias("print"), F.lit(True).alias("linked"))
+    told = members.join(found, ["family", "print"], "left").withColumn("linked", F.coalesce("linked", F.lit(False)))
+    return materialize(to_first.union(_compare(told.withColumn("asked", ~F.col("linked")), sets, percent)))
+
+
 def _marks(key: str, text: str) -> list[Column]:
     """Two hashes that tell a row by its key and text, either of which may be null."""
     return [F.xxhash64(key, text).alias("_mark"), F.xxhash64(text, key).alias("_check")]
@@ -171,7 +192,8 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
         values, edges = _sets_of(column, words)
         sizes = np.diff(edges)
         held = np.minimum(sizes, SKETCH)
-        return [pa.array(sizes), pa.array(_prints(values, edges)), _lists(values[ragged(edges[:-1], held)], np.append(0, np.cumsum(held)))]
+        smallest = _lists(values[ragged(edges[:-1], held)], np.append(0, np.cumsum(held)))
+        return [pa.array(sizes), pa.array(_prints(values, edges)), smallest, _lists(*retained(values, edges))]
 
     def whole(column: pa.Array) -> list[pa.Array]:
         values, edges = _sets_of(column, words)
@@ -179,21 +201,21 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
 
     source = docs.select(F.col(key).cast("long").alias("id"), *_marks(key, text), F.col(text).alias("text"))
     numbers = ArrayType(LongType())
-    fields = [StructField("n_shingles", LongType()), StructField("print", LongType()), StructField("sketch", numbers)]
+    fields = [StructField("n_shingles", LongType()), StructField("print", LongType()), StructField("sketch", numbers), StructField("retained", numbers)]
     rows = materialize(extend(source, "text", fields, sketch, carry=["id", "_mark", "_check"]))
     filled = rows.where("n_shingles > 0")
     first = F.min(F.struct(F.col("id").isNull().alias("keyless"), "id", "_mark", "_check")).alias("first")
-    sets = filled.groupBy("print").agg(first, F.first("sketch").alias("sketch"))
-    families = _families(sets)
-
-    marks = families.select("print").distinct().join(sets.select("print", "first._mark", "first._check"), "print").select("_mark", "_check")
+    sets = materialize(filled.groupBy("print").agg(first, *[F.first(c).alias(c) for c in ("n_shingles", "sketch", "retained")]))
+    families = materialize(_families(sets).join(sets.select("print", "n_shingles"), "print"))
+    sketched = families.select("family", "print", F.least("n_shingles", F.lit(SKETCH)).alias("size"))
+    close = _links(sketched, sets.select("print", F.col("sketch").alias("set"))).where("a <> b")
+    close = close.select("family", F.explode(F.array("a", "b")).alias("print")).distinct()
+    members = materialize(close.join(families, ["family", "print"]).select("family", "print", F.col("n_shingles").alias("size")))
+
+    marks = members.select("print").distinct().join(sets.select("print", "first._mark", "first._check"), "print").select("_mark", "_check")
     texts = source.join(marks, ["_mark", "_check"], "left_semi")
     full = extend(texts, "text", [StructField("print", LongType()), StructField("set", numbers)], whole, carry=[]).dropDuplicates(["print"])
-    members = materialize(families.join(full, "print"))
-    to_first = materialize(_compare(members.withColumn("linked", F.lit(False)), members.where("print = family"), percent))
-    told = members.join(to_first.select("family", F.col("b").alias("print"), F.lit(True).alias("linked")), ["family", "print"], "left")
-    told = told.withColumn("linked", F.coalesce("linked", F.lit(False)))
-    links = to_first.union(_compare(told, told.where("not linked"), percent))
+    links = _links(members, materialize(full), percent)
 
     found = connected_components(links.select("a", "b"))
     groups = sets.select("print", "first").join(found, F.col("print") == F.col("node"), "left").select("print", "first", F.coalesce("component", "print").alias("group"))
