@@ -5,6 +5,10 @@ placeholder of their type.  Documents and benchmark items meet on hashes of
 short windows of that form.  What stood in the placeholders must then correspond
 one to one along the match: where the item says a name twice, so must the
 document.
+
+A window needs an ordinary word to say anything in that form, since any two rows
+of figures look alike.  Windows of placeholders alone stand for what they hide:
+they match word for word, and count only for items that have no others.
 """
 
 from __future__ import annotations
@@ -67,9 +71,11 @@ def template_form(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np
 
 
 def _windows(texts: DataFrame, width: int, wanted: np.ndarray | None = None) -> DataFrame:
-    """Windows of the template form of ``id``, ``row`` and ``text``: ``window``, place ``at``, ``slots`` and the row's ``total``.
+    """Windows of the template form of ``id``, ``row`` and ``text``: ``window``, place ``at``, ``slots``, whether it is ``telling`` and the row's ``total`` of those.
 
-    A text of fewer words is one window.  ``wanted`` is a bitmap of the windows to return.
+    Telling are windows with an ordinary word, or all of a row without any.  A
+    text of fewer words is one window.  ``wanted`` is a bitmap of the windows to
+    return.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,16 +89,22 @@ def _windows(texts: DataFrame, width: int, wanted: np.ndarray | None = None) ->
                 at = np.arange(len(row)) - np.repeat(np.cumsum(total) - total, total)
                 # short texts are filled up with zeros, which no word hashes to
                 form, hidden = (np.append(x, np.zeros(width, np.uint64)) for x in (form, hidden))
+                plain = np.where(form > _UNIT, form, hidden)
                 first = before[:-1][row] + at
-                window = window_hashes(form, width)[first]
+                ordinary = np.append(0, np.cumsum(form > _UNIT))
+                telling = ordinary[np.minimum(first + width, before[1:][row])] > ordinary[first]
+                window = np.where(telling, window_hashes(form, width)[first], window_hashes(plain, width)[first])
                 short = np.flatnonzero(words[row] < width)
                 for i in short:
                     own = np.zeros(width, np.uint64)
-                    own[: words[row[i]]] = form[first[i] : first[i] + words[row[i]]]
+                    own[: words[row[i]]] = (form if telling[i] else plain)[first[i] : first[i] + words[row[i]]]
                     window[i] = window_hashes(own, width)[0]
+                told = np.bincount(row[telling], minlength=b - a)
+                telling |= told[row] == 0
+                total = np.where(told, told, total)
                 if wanted is not None:
                     some = wanted[window % np.uint64(FILTER_BITS)]
-                    row, at, first, window = row[some], at[some], first[some], window[some]
+                    row, at, first, window, telling = row[some], at[some], first[some], window[some], telling[some]
                 slots = hidden[first[:, None] + np.arange(width)]
                 slots[np.arange(width) >= words[row][:, None]] = 0
                 edges = pa.array(np.arange(len(row) + 1) * width, pa.int32())
@@ -100,13 +112,13 @@ def _windows(texts: DataFrame, width: int, wanted: np.ndarray | None = None) ->
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).take(where), batch.column(1).take(where), pa.array(window.view(np.int64)), pa.array(at),
-                        pa.ListArray.from_arrays(edges, pa.array(slots.reshape(-1).view(np.int64))), pa.array(total[row]),
+                        pa.ListArray.from_arrays(edges, pa.array(slots.reshape(-1).view(np.int64))), pa.array(telling), pa.array(total[row]),
                     ],
-                    names=["id", "row", "window", "at", "slots", "total"],
-                )
+                    names=["id", "row", "window", "at", "slots", "telling", "total"],
+                )
 
     bound_batches(texts)
-    return texts.mapInArrow(cut, "id long, row long, window long, at long, slots array<long>, total long")
+    return texts.mapInArrow(cut, "id long, row long, window long, at long, slots array<long>, telling boolean, total long")
 
 
 def _phrases(texts: DataFrame, width: int, wanted: np.ndarray | None = None) -> DataFrame:
@@ -166,7 +178,7 @@ def find_leaks(
     share: float = 0.5,
     run: int = 13,
 ) -> DataFrame:
-    """Which documents hold which benchmark items: ``key``, ``item``, ``share`` and ``changed``.
+    """Which documents hold which benchmark items: ``key``, ``item``, ``share``, ``changed`` and ``mentioned``.
 
     A document holds an item if at least ``share`` of the item's windows of
     ``width`` words in template form stand in it, in runs along which numbers,
@@ -178,8 +190,10 @@ def find_leaks(
 
     An item shorter than a window is found wherever all its words stand in a row;
     with other numbers, names or units only if it is all there is to the document,
-    as the few words left would fit many texts that have nothing to do with it.  Null and
-    empty texts match nothing.  Repeated rows of either table give one result for
+    as the few words left would fit many texts that have nothing to do with it.
+    ``mentioned`` marks short items in longer texts, which may stand there by
+    chance, as "Yes" does.  Very long texts are searched whole.  Null and empty
+    texts match nothing; an empty table on either side gives an empty result.  Repeated rows of either table give one result for
     each key and item, rows without a key or item id none.
     """
     sides = []
@@ -189,10 +203,12 @@ def find_leaks(
     items = _windows(sides[0].dropDuplicates(["id", "text"]), width)
     wanted = _bitmap(items, "window")
 
-    of_item = items.select("window", F.col("id").alias("item"), F.col("row").alias("item_row"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), F.col("total").alias("item_total"))
-    met = _windows(sides[1], width, wanted).drop("total").join(of_item, "window")
+    of_item = items.select("window", F.col("id").alias("item"), F.col("row").alias("item_row"), F.col("at").alias("item_at"), F.col("slots").alias("item_slots"), F.col("total").alias("item_total"), "telling")
+    # what tells of the item decides, not what tells of the document
+    met = _windows(sides[1], width, wanted).drop("total", "telling").join(of_item, "window")
     pairs = F.filter(F.arrays_zip("item_slots", "slots"), lambda x: x["item_slots"] != 0)
-    step = F.struct("item_at", pairs.alias("pairs"))
+    ordinary = F.filter(F.transform("item_slots", lambda x, i: F.when(x == 0, F.col("item_at") + i)), lambda x: x.isNotNull())
+    step = F.struct("item_at", pairs.alias("pairs"), "telling", ordinary.alias("ordinary"))
     matches = met.groupBy("id", "row", "item", "item_row", "item_total", (F.col("at") - F.col("item_at")).alias("shift")).agg(
         F.sort_array(F.collect_list(step)).alias("steps")
     )
@@ -201,31 +217,37 @@ def find_leaks(
     def corresponds(start: Column) -> Column:
         steps = F.slice("steps", start, size)
         gapless = F.element_at(steps, -1)["item_at"] - F.element_at(steps, 1)["item_at"] == size - 1
-        return gapless & _one_to_one(_slots(steps)) & (2 * F.size(_differing(_slots(steps))) <= run)
+        return gapless & F.exists(steps, lambda x: x["telling"]) & _one_to_one(_slots(steps)) & (2 * F.size(_differing(_slots(steps))) <= run)
 
     starts = F.when(F.size("steps") >= size, F.sequence(F.lit(1), F.size("steps") - size + 1)).otherwise(F.array().cast("array<int>"))
     matches = matches.withColumn("runs", F.filter(starts, corresponds))
     in_runs = F.array_distinct(F.flatten(F.transform("runs", lambda start: F.slice("steps", start, size))))
-    fitting = matches.withColumn("steps", F.when(_one_to_one(_slots(F.col("steps"))), F.col("steps")).otherwise(in_runs))
+    slots = _slots(F.col("steps"))
+    differing, words = F.size(_differing(slots)), F.size(F.array_distinct(F.flatten("steps.ordinary")))
+    alike = _one_to_one(slots) & ((differing == 0) | (2 * words > width) & (2 * words >= differing))
+    fitting = matches.withColumn("steps", F.when(alike, F.col("steps")).otherwise(in_runs))
     places = fitting.select(
         "id", "row", "item", "item_row", "item_total", (F.size(_differing(_slots(F.col("steps")))) > 0).alias("changed"),
-        (F.size("runs") > 0).alias("has_run"), F.explode("steps.item_at").alias("place"),
-    )
+        (F.size("runs") > 0).alias("has_run"), F.explode(F.filter("steps", lambda x: x["telling"])["item_at"]).alias("place"),
+    )
     held = places.groupBy("id", "row", "item", "item_row", "item_total").agg(
         (F.count_distinct("place") / F.col("item_total")).alias("share"), F.max("changed").alias("changed"), F.max("has_run").alias("has_run")
     )
-    found = held.where((F.col("share") >= share) | F.col("has_run")).select("id", "item", "share", "changed")
+    found = held.where((F.col("share") >= share) | F.col("has_run")).select("id", "item", "share", "changed", F.lit(False).alias("mentioned"))
 
     short = _phrases(sides[0], width)
     wanted = _bitmap(short, "phrase")
     if wanted.any():
         whole = _phrases(sides[1], width, wanted).join(short.select("phrase", F.col("id").alias("item")).distinct(), "phrase")
-        found = found.unionByName(whole.select("id", "item", F.lit(1.0).alias("share"), F.lit(False).alias("changed")))
-    best = found.groupBy("id", "item").agg(F.max("share").alias("share"), F.min("changed").alias("changed"))
-    return best.select(F.col("id").alias(key), F.col("item").alias(item), "share", "changed")
+        found = found.unionByName(whole.select("id", "item", F.lit(1.0).alias("share"), F.lit(False).alias("changed"), F.lit(True).alias("mentioned")))
+    best = found.groupBy("id", "item").agg(F.max("share").alias("share"), F.min("changed").alias("changed"), F.min("mentioned").alias("mentioned"))
+    return best.select(F.col("id").alias(key), F.col("item").alias(item), "share", "changed", "mentioned")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without those that hold a benchmark item; options as for ``find_leaks``.  Rows without a key stay."""
-    leaks = find_leaks(docs, benchmark, key, **options).select(key).distinct()
+    """``docs`` without those that hold a benchmark item; options as for ``find_leaks``.
+
+    Documents that only mention a short item stay, and so do rows without a key.
+    """
+    leaks = find_leaks(docs, benchmark, key, **options).where("not mentioned").select(key).distinct()
     return docs.join(leaks, key, "left_anti").select(*docs.columns)
