@@ -23,25 +23,21 @@ from journeylens.llm.textarrays import ragged
 
 CANDIDATES = 16_384  # rows of a cell
 QUERIES = 1_024
-DEPTHS = (0.05, 0.2, 0.5)  # shares of the lists read before each look at the bounds
+DEPTHS = (0.05, 0.2, 0.5, 0.65, 0.8, 0.9, 1)  # shares of the lists read before each look at the bounds
+FEW = 0.1  # reading goes on while more candidates than this share may qualify, as it rules them out faster than scoring
 
 
-def best_in_cell(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """Query row, candidate row and score of each query's ``k`` best, equal scores by smaller id.
-
-    The arrays hold whole numbers as doubles; a candidate with a query's own id
-    is left out.  ``vectors`` must be sorted by id.
-    """
+def able_to_qualify(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> list[np.ndarray]:
+    """For each query the candidates that may be among its ``k`` best when the bounds let reading stop."""
     up, down = np.maximum(queries, 0), np.minimum(queries, 0)
     worst, best = vectors.min(0), vectors.max(0)
     lists = np.sort(vectors, axis=0)
     own, past = (np.searchsorted(ids, query_ids, side) for side in ("left", "right"))
     own_row, own = np.repeat(np.arange(len(queries)), past - own), ragged(own, past - own)
-    few = k >= len(ids)
     least = np.full(len(queries), -np.inf)  # the k-th best lower bound so far
     left: list[np.ndarray] = [np.arange(len(ids))] * len(queries)
     waiting = np.arange(len(queries))
-    for depth in () if few else DEPTHS:
+    for depth in DEPTHS if k < len(ids) else ():
         read = min(len(ids) - 1, int(depth * len(ids)))
         high, low = lists[-1 - read], lists[read]
         # lists are read from the top for positive weights, from the bottom for negative ones
@@ -53,14 +49,24 @@ def best_in_cell(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray
         ceiling = up[waiting] @ np.where(unread_top, high, vectors).T + down[waiting] @ np.where(unread_low, low, vectors).T
         outsider = up[waiting] @ high + down[waiting] @ low
         able = ceiling >= least[waiting, None]
-        done = outsider < least[waiting]
+        # once all is read, the bounds are the scores
+        done = (outsider < least[waiting]) & (able.sum(1) <= max(k, FEW * len(ids))) | (depth == 1)
         for i in np.flatnonzero(done):
             left[waiting[i]] = np.flatnonzero(able[i])
         waiting = waiting[~done]
         if not len(waiting):
             break
+    return left
+
+
+def best_in_cell(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Query row, candidate row and score of each query's ``k`` best, equal scores by smaller id.
+
+    The arrays hold whole numbers as doubles; a candidate with a query's own id
+    is left out.  ``vectors`` must be sorted by id.
+    """
     rows, places, scores = [], [], []
-    for i, some in enumerate(left):
+    for i, some in enumerate(able_to_qualify(queries, query_ids, vectors, ids, k)):
         some = some[ids[some] != query_ids[i]]
         score = vectors[some] @ queries[i]
         if len(some) > k:
