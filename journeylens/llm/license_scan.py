@@ -146,7 +146,7 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", name
         (F.slice("all", start + F.col("phrase_at") + 1, F.size("phrase")) == F.col("phrase")).alias("verified"),
         (alike / F.size("words")).alias("share"),
         (F.element_at("all", 1) == "").cast("int").alias("shift"),
-    )
+    )
     places = hits.groupBy("key", "row", "template", "start").agg(
         *[F.first(c).alias(c) for c in ("label", "is_name", "looked_up", "verified", "share", "shift")], F.count(F.lit(1)).alias("agree")
     )

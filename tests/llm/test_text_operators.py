@@ -18,7 +18,7 @@ PASSAGE = " ".join(f"word{i}" for i in range(25))
 TEXTS = [
     None, "", "   ", "don't  stop\n\n now 'reading", "漢字 é ß 😀 ▁ \x00 <s>", "a" * 3000, "the " * 700,
     f"First {PASSAGE} end", f"{PASSAGE} Second", f"{PASSAGE} Second", "x y", "x  Y",
-]
+]
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,19 @@ def test_byte_bpe_equals_the_library_and_decodes(docs):
         assert bytes(row.decoded).decode() == (row.text or "")
 
 
+def test_every_code_point_is_split_as_in_the_library(spark):
+    path = _file("byte_bpe_multi_50k.tiktoken")
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
+    library = tiktoken.Encoding("test", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+    points = [chr(i) for i in range(0x110000) if not 0xD800 <= i < 0xE000]
+    texts = ["".join(f"a{c}a1{c}1 {c}" for c in points[i : i + 4096]) for i in range(0, len(points), 4096)]
+    # most planes hold no characters; one text stands for each of those
+    texts = texts[:64] + texts[64::16]
+    rows = byte_bpe.encode_texts(spark.createDataFrame([(t,) for t in texts], "text string").repartition(8), path).collect()
+    assert len(rows) == len(texts) and all(r.token_ids == library.encode_ordinary(r.text) for r in rows)
+
+
 def test_repeats_equal_brute_force(docs):
     seen, want = set(), {}
     for i, text in enumerate(TEXTS):
@@ -105,13 +118,32 @@ def test_long_quotes_and_short_items_are_found(spark):
     texts = [
         f"so it said {quote} and no more", f"so {quote.replace('7', '9')} and", " ".join(words[20:30]), " ".join(words).replace("Tom", "Bob", 1),
         "Asked for the capital of France, he left", "the capital of Spain", other, "of France the capital",
-    ]
+    ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     items = spark.createDataFrame([(1, " ".join(words)), (2, "Capital of France?")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.changed for r in decontamination.find_leaks(docs, items).collect()}
     assert found == {(0, 1): False, (1, 1): True, (3, 1): True, (4, 2): False}
 
 
+def test_rows_of_figures_are_no_leak(spark):
+    # made-up questions and tables
+    pick = np.random.default_rng(2)
+    median = "What is the median of 3, 7, 8, 12, 15, 21, 30, 44, 51 and 60?"
+    table = " ".join(f"{month} {' '.join(str(n) for n in pick.integers(1, 99, 12))}" for month in ("January", "February", "March"))
+    figures = " ".join(str(n) for n in range(40, 60))
+    texts = [
+        f"Rainfall in mm. {table}", " ".join(str(n) for n in pick.integers(1, 99, 3000)), "So: what is the median of 4, 9, 10, 13, 20, 22, 31, 40, 52 and 61? Tell me",
+        f"He asked: {median}", f"These are {figures} in order", "Yes, it rained all day on the hills", "yes!", "17",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    items = spark.createDataFrame([(1, median), (2, figures), (3, "Yes"), (4, "42")], "item_id long, text string")
+    found = {(r.doc_id, r.item_id): (r.changed, r.mentioned) for r in decontamination.find_leaks(docs, items).collect()}
+    whole = {pair for pair, (_, mentioned) in found.items() if not mentioned}
+    assert whole == {(2, 1), (3, 1), (4, 2), (6, 3)} and found[2, 1][0] and not found[3, 1][0]
+    assert {d for d, i in found if i == 3} == {5, 6}
+    assert sorted(r.doc_id for r in decontamination.drop_leaks(docs, items).collect()) == [0, 1, 5, 7]
+
+
 def test_licenses(spark):
     texts = [None, "!MIT license, the mit-License", "GNU General Public License", "licence", "Permission is hereby granted, free of charge, to all"]
     rows = license_scan.scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
@@ -145,6 +177,14 @@ def test_top_k_equals_brute_force(spark):
     assert {tuple(r) for r in topk_search.top_k(table, table.where("id % 50 = 0 and id < 300")).collect()} == want
 
 
+def test_search_stops_before_all_candidates_are_scored(spark, data_root):
+    table = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet")).select("vec_id", "embedding").sort("vec_id").toPandas()
+    vectors, ids = np.floor(np.stack(table["embedding"]).astype(float) * 256), table["vec_id"].to_numpy()
+    asked = ids % 50 == 0
+    left = topk_search.able_to_qualify(vectors[asked], ids[asked], vectors, ids, 5)
+    assert len(left) == asked.sum() and max(map(len, left)) < len(ids) and np.mean([len(some) for some in left]) < len(ids) / 4
+
+
 def test_toxic_texts_get_higher_severity(spark):
     # invented insults mark the texts labelled toxic
     rows = [(i, f"plain text number {i} " + "you blorkhead " * (i % 4 if i % 2 else 0), int(bool(i % 2))) for i in range(400)]
