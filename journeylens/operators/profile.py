@@ -104,8 +104,8 @@ def session_metrics(tables: SiteTables, since: dt.datetime) -> DataFrame:
     return _with_discount_metrics(sessions.groupBy("user_id").agg(*_session_figures(since)))
 
 
-def user_activity(rows: DataFrame, since: dt.datetime) -> DataFrame:
-    """One row per user_id of ``rows`` (distinct sessions joined to trips): raw sums and counts.
+def user_activity(rows: DataFrame, since: dt.datetime, by: tuple[str, ...] = ("user_id",)) -> DataFrame:
+    """One row per user_id (or other columns ``by``) of ``rows`` (distinct sessions joined to trips): raw sums and counts.
 
     ``sessions_since`` counts sessions starting at or after ``since`` and
     decides cohort membership; every other figure uses all sessions.
@@ -114,7 +114,7 @@ def user_activity(rows: DataFrame, since: dt.datetime) -> DataFrame:
     room_cost = c("hotel_per_room_usd") * c("rooms")
     has_trip = c("trip_id").isNotNull()
     fd, hd = c("flight_discount_amount"), c("hotel_discount_amount")
-    return rows.groupBy("user_id").agg(
+    return rows.groupBy(*by).agg(
         *_session_figures(since),
         F.count_if(has_trip & c("flight_booked") & ~c("hotel_booked")).alias("total_only_flights"),
         F.count_if(has_trip & ~c("flight_booked") & c("hotel_booked")).alias("total_only_hotels"),

@@ -350,6 +350,12 @@ def segment_spend_quantiles(spark: SparkSession, base: str) -> DataFrame:
     return jobs.segment_spend_quantiles_job(spark, base, _out(spark, "segment_spend_quantiles", base))
 
 
+def profile_history(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.profile_history_job(spark, base, _out(spark, "profile_history", base))
+
+
 def user_destination_suggestions(spark: SparkSession, base: str) -> DataFrame:
     from journeylens.plans import jobs
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from journeylens.functions.columns import ntz_literal
-from journeylens.operators import detail, perks, profile, segments, suggestions, trial
+from journeylens.operators import detail, history, perks, profile, segments, suggestions, trial
 from journeylens.operators.reconciliation import booking_issues
 from journeylens.params import DEFAULTS, SegmentationParams
 from journeylens.plans.refresh import read_if_present
@@ -134,6 +134,11 @@ def segment_spend_quantiles_job(spark: SparkSession, base: str, out: str, params
     return segments.segment_spend_quantiles(_write(segments.segment_price_summaries(run.tables, run.clusters), os.path.join(out, "price_summaries")))
 
 
+def profile_history_job(spark: SparkSession, base: str, out: str, params: SegmentationParams = DEFAULTS) -> DataFrame:
+    """Store every version of each profile; sessions that came late since the last run correct past versions."""
+    return _write(history.profile_history(SiteTables.read(spark, base), params), os.path.join(out, "profile_history"))
+
+
 def destination_suggestions_job(spark: SparkSession, base: str, out: str, params: SegmentationParams = DEFAULTS) -> DataFrame:
     """Store ten suggestions for each user, and beside them a report of how many later bookings they
     foresaw (``learned``), next to the most booked destinations (``popular``)."""
