@@ -25,17 +25,18 @@ def user_perk_affinity(profile: DataFrame) -> DataFrame:
     """
     columns = [rank for _, _, rank in PERK_INDICATORS]
     indicators = profile.select("user_id", *[F.round(column, 9).alias(rank) for _, column, rank in PERK_INDICATORS])
-    long = indicators.unpivot("user_id", columns, "perk", "value")
-    values = long.where("value > 0").groupBy("perk", "value").agg(F.count(F.lit(1)).alias("users"))
+    # zeros have no rank; joined by value, all of them would meet in one task
+    long = indicators.unpivot("user_id", columns, "perk", "value").where("value > 0")
+    values = long.groupBy("perk", "value").agg(F.count(F.lit(1)).alias("users"))
     ranked = with_position(values, [F.desc("value")], "rank", within="perk", weight="users")
     wide = (
-        long.join(ranked.select("perk", "value", "rank"), ["perk", "value"], "left")
+        long.join(ranked.select("perk", "value", "rank"), ["perk", "value"])
         .groupBy("user_id")
         .agg(*[F.max(F.when(F.col("perk") == c, F.col("rank"))).alias(c) for c in columns])
     )
     best = F.least(*columns)
     perk = F.coalesce(*[F.when(F.col(rank) == best, F.lit(name)) for name, _, rank in PERK_INDICATORS])
-    return wide.select("user_id", *columns, perk.alias("best_perk"))
+    return profile.select("user_id").join(wide, "user_id", "left").select("user_id", *columns, perk.alias("best_perk"))
 
 
 # Reference SQL (DuckDB dialect) over a view "profile" for the tests.
