@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import random
 
 import numpy as np
 import pytest
@@ -194,3 +195,26 @@ def test_toxic_texts_get_higher_severity(spark):
     got = {r.doc_id: r for r in toxicity.grade_severity(asked, model).collect()}
     assert got[2].toxic and not (got[1].toxic or got[3].toxic or got[4].toxic)
     assert got[2].severity > got[1].severity
+
+
+@pytest.mark.parametrize("crowd", [1 << 14, 3])
+def test_repeats_of_all_lengths_equal_brute_force(spark, crowd):
+    """Passages in very many texts, with other words around them, loops and repeated rows; ``crowd`` 3 lengthens most prefixes."""
+    draw = random.Random(5)
+    shared = [[f"p{n}w{i}" for i in range(19 + n)] for n in range(12)]
+    texts = []
+    for n in range(150):
+        words = [draw.choice("abcdefgh") for _ in range(draw.randrange(30))]
+        words += shared[n % 12][: draw.randrange(18, 32)] + [str(draw.random()) for _ in range(n % 5)] + shared[-1]
+        texts.append(" ".join(words))
+    texts += ["x " * 70, "x y " * 40, texts[3], texts[3]]
+    seen, want = set(), {}
+    for i, text in enumerate(texts):
+        words, gone = text.split(), set()
+        for at in range(len(words) - 19):
+            window = tuple(words[at : at + 20])
+            gone |= set(range(at, at + 20)) if window in seen else set()
+            seen.add(window)
+        want[i] = [w for k, w in enumerate(words) if k not in gone]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text.split() for r in substring_dedup.remove_repeats(docs, crowd=crowd).collect()} == want
