@@ -30,7 +30,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from journeylens.llm.textarrays import NOT_WHITE, mixed, ragged, span_hashes, text_buffers, window_hashes, word_spans
 
-BLOCK_BYTES = 16 << 20  # of text in a block
+BLOCK_BYTES = 8 << 20  # of text in a block
 SHORT = 8  # words of a picked run
 STEP = 4  # words by which a tree grows at once
 CROWD = 1 << 14  # places of a picked run beyond which its prefixes are lengthened
@@ -246,7 +246,7 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", wid
     # A block sends a row to every group, so there are fewer groups: they hold less than the texts.
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = max(2 * partitions, -(-size // BLOCK_BYTES))
-    groups = max(partitions, blocks // 4)
+    groups = max(2 * partitions, blocks // 2)
     kept = [c for c in docs.columns if c.lower() not in ("n_words", "n_removed")]
     # The text takes part, so that a key of very many rows, null among them, fills no block.
     block_of = F.pmod(F.xxhash64(key, text), F.lit(blocks)).cast("int")
