@@ -1,19 +1,16 @@
 """Keeping the stored profile current as sessions arrive in batches.
 
-A batch of new session rows is applied in four steps:
+Sessions and the metrics of their users are stored in the same buckets by user.
+A batch of new session rows is applied in two steps:
 
 1. drop copies within the batch and sessions already in the session store,
    and append the rest to the store (so re-applying a batch changes nothing);
-2. recompute the per-user metrics of the users the batch touched, from all of
-   their stored sessions;
-3. merge those rows into the per-user metrics table by user_id;
-4. rebuild the profile from the metrics table: cohort filter, user columns
-   and the cohort-wide hotel scaling (every row is rescaled when the bounds
-   move).
-
-The session store is divided into buckets by user, and a batch reads only those
-of its users.  So work per batch grows with these buckets and the per-user
-table, not with the whole history.
+2. compute the metrics of the batch's buckets anew from their stored sessions,
+   and replace those buckets only.
+
+The profile is put together from the metrics when it is read: cohort filter,
+user columns and the cohort-wide hotel scaling, whose bounds any batch may move.
+So the work of a batch grows with its buckets, not with the whole history.
 """
 
 from __future__ import annotations
@@ -46,11 +43,11 @@ def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame |
 
 
 class ProfileStore:
-    """Session store, per-user metrics and profile kept under one folder."""
+    """Session store and per-user metrics kept under one folder, and the profile read from them."""
 
     def __init__(self, spark: SparkSession, root: str, users: DataFrame, flights: DataFrame, hotels: DataFrame,
                  params: SegmentationParams = DEFAULTS, buckets: int = 16):
-        """``buckets`` divides the session store; it must stay the same for a store's whole life."""
+        """``buckets`` divides both tables; it must stay the same for a store's whole life."""
         self.spark = spark
         self.root = root
         self.buckets = buckets
@@ -65,10 +62,6 @@ class ProfileStore:
     def metrics_path(self) -> str:
         return os.path.join(self.root, "user_metrics")
 
-    @property
-    def profile_path(self) -> str:
-        return os.path.join(self.root, "user_profile")
-
     def _with_bucket(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn("bucket", F.pmod(F.xxhash64("user_id"), F.lit(self.buckets)).cast("int"))
 
@@ -84,52 +77,37 @@ class ProfileStore:
             return self.spark.createDataFrame([], schemas.SESSIONS)
         return (found if buckets is None else found.filter(F.col("bucket").isin(buckets))).drop("bucket")
 
-    def complete_metrics(self) -> DataFrame | None:
-        """The stored metrics, or None if there are none or a stop cut their writing short."""
-        done = self.spark._jvm.org.apache.hadoop.fs.Path(self.metrics_path, "_SUCCESS")
-        if not done.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(done):
-            return None
-        return self.spark.read.parquet(self.metrics_path)
+    def _metrics_of(self, buckets: list[int]) -> DataFrame:
+        """The metrics of all users of some buckets, from their stored sessions."""
+        tables = SiteTables(self.users, self.stored_sessions(buckets), self.flights, self.hotels)
+        return profile.all_user_metrics(tables, self.params.since)
+
+    def _buckets_in(self, path: str) -> set[int]:
+        found = read_if_present(self.spark, path)
+        return set() if found is None else {r.bucket for r in found.select("bucket").distinct().collect()}
 
     def apply(self, batch: DataFrame) -> DataFrame:
         """Apply one batch of session rows and return the refreshed profile."""
         incoming = distinct_sessions(batch)
-        buckets = [r.bucket for r in self._with_bucket(batch.select("user_id")).select("bucket").distinct().collect()]
-        stored = self.stored_sessions(buckets)
+        buckets = {r.bucket for r in self._with_bucket(batch.select("user_id")).select("bucket").distinct().collect()}
         # Copies carry the same user_id, so only the stored sessions of the
         # batch's users can repeat one of its sessions.
-        batch_users = incoming.select("user_id").distinct()
-        candidates = stored.select("user_id", "session_id").join(batch_users, "user_id", "left_semi")
+        candidates = self.stored_sessions(list(buckets)).select("user_id", "session_id")
+        candidates = candidates.join(incoming.select("user_id").distinct(), "user_id", "left_semi")
         new = materialize(incoming.join(candidates, ["user_id", "session_id"], "left_anti"))
         if new.limit(1).count():
             self.add_sessions(new)
-        # All users of the batch, not only those with new sessions: after a stop
-        # the sessions may be stored already while the metrics are not.
-        previous = self.complete_metrics()
-        touched = batch_users if previous is not None else self.stored_sessions().select("user_id").distinct()
-        all_sessions = self.stored_sessions(buckets if previous is not None else None)
-        tables = SiteTables(self.users, all_sessions.join(touched, "user_id", "left_semi"), self.flights, self.hotels)
-        recomputed = profile.all_user_metrics(tables, self.params.since)
-        if previous is None:
-            merged = recomputed
-        else:
-            merged = previous.join(touched, "user_id", "left_anti").unionByName(recomputed)
-        merged = materialize(merged)
-        merged.write.mode("overwrite").parquet(self.metrics_path)
-        return self._rebuild_profile()
-
-    def _rebuild_profile(self) -> DataFrame:
-        metrics = self.spark.read.parquet(self.metrics_path)
-        cohort = metrics.filter(F.col("sessions_since") > self.params.more_than)
-        users = self.users.select(
-            "user_id",
-            "birthdate",
-            F.coalesce("gender", F.lit("")).alias("gender"),
-            "married",
-            "has_children",
-            F.coalesce("home_country", F.lit("")).alias("home_country"),
-            F.coalesce("home_city", F.lit("")).alias("home_city"),
-        )
-        prof = profile.with_hotel_hunter_index(cohort.join(users, "user_id")).select(*profile.PROFILE_COLUMNS)
-        prof.write.mode("overwrite").parquet(self.profile_path)
-        return self.spark.read.parquet(self.profile_path)
+        # All buckets of the batch, not only those with new sessions: after a stop the sessions
+        # may be stored already while the metrics are not.  A stop can also leave a bucket without any.
+        stale = buckets | (self._buckets_in(self.sessions_path) - self._buckets_in(self.metrics_path))
+        metrics = self._with_bucket(self._metrics_of(list(stale))).hint("rebalance", "bucket")
+        metrics.write.partitionBy("bucket").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.metrics_path)
+        return self.profile()
+
+    def profile(self) -> DataFrame:
+        """The profile of every active user as of the last batch; read it before the next one is applied."""
+        metrics = read_if_present(self.spark, self.metrics_path)
+        if metrics is None:
+            metrics = self._metrics_of([])
+        cohort = profile.cohort_from_metrics(metrics, self.users, self.params.more_than)
+        return profile.with_hotel_hunter_index(cohort).select(*profile.PROFILE_COLUMNS)

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from journeylens.functions.columns import ntz_literal
-from journeylens.streaming.sessions import _log_changes, _run, session_feed, use_rocksdb_state
+from journeylens.streaming.sessions import _log_changes, _run, read_changes, session_feed, use_rocksdb_state
 
 EPOCH = dt.datetime(1970, 1, 1)
 SILENCE = dt.timedelta(days=60)
@@ -85,7 +85,7 @@ def silences(activity: DataFrame, silence: dt.timedelta = SILENCE) -> DataFrame:
 def user_inactivity_stream(spark: SparkSession, feed_folder: str, table: str, checkpoint: str) -> DataFrame:
     """Run the stream over what has arrived and return all silences known by then."""
     _run(follow_activity(session_feed(spark, feed_folder), table, checkpoint))
-    return silences(spark.read.parquet(table))
+    return silences(read_changes(spark, table))
 
 
 # Reference SQL (DuckDB dialect, default parameters) for the tests.

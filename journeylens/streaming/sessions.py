@@ -22,6 +22,7 @@ from journeylens.plans.refresh import ProfileStore
 from journeylens.sources import schemas
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+SNAPSHOT_EVERY = 20  # micro-batches
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
@@ -68,19 +69,35 @@ def ingest_sessions(feed: DataFrame, store: str, checkpoint: str) -> StreamingQu
     )
 
 
-def _log_changes(path: str):
-    """Writes the rows that a micro-batch changed to a folder of its own; a replayed batch writes the same one again."""
+def _log_changes(path: str, snapshot_every: int = SNAPSHOT_EVERY):
+    """Writes the rows that a micro-batch changed to a folder of its own; a replayed batch writes the same one again.
+
+    Every ``snapshot_every``-th folder holds the current rows of all users, so
+    readers need none of the folders before it.
+    """
 
     def write(batch: DataFrame, epoch: int) -> None:
+        if (epoch + 1) % snapshot_every == 0:
+            earlier = read_changes(batch.sparkSession, path, snapshot_every, before=epoch)
+            batch = current_values(earlier.unionByName(batch.withColumn("epoch", F.lit(epoch).cast("int"))))
         batch.write.mode("overwrite").parquet(f"{path}/epoch={epoch}")
 
     return write
 
 
+def read_changes(spark: SparkSession, path: str, snapshot_every: int = SNAPSHOT_EVERY, before: int | None = None) -> DataFrame:
+    """The log of changes from its last snapshot on, as it was ``before`` some micro-batch or is now."""
+    log = spark.read.parquet(path)
+    if before is not None:
+        log = log.where(F.col("epoch") < before)
+    snapshot = log.where((F.col("epoch") + 1) % snapshot_every == 0).agg(F.max("epoch")).first()[0]
+    return log if snapshot is None else log.where(F.col("epoch") >= snapshot)
+
+
 def current_values(changes: DataFrame) -> DataFrame:
-    """The current row of each user from a log of changes, in which counts and dates only ever grow."""
-    values = [c for c in changes.columns if c not in ("user_id", "epoch")]
-    return changes.groupBy("user_id").agg(*[F.max(c).alias(c) for c in values])
+    """The current row of each user from a log of changes: the one of the last micro-batch that has any."""
+    values = F.struct(*[c for c in changes.columns if c not in ("user_id", "epoch")])
+    return changes.groupBy("user_id").agg(F.max_by(values, "epoch").alias("now")).select("user_id", "now.*")
 
 
 def running_session_counts(feed: DataFrame, since: dt.datetime, table: str, checkpoint: str) -> StreamingQuery:
@@ -147,12 +164,12 @@ def active_user_cohort_stream(spark: SparkSession, feed_folder: str, table: str,
                               params: SegmentationParams = DEFAULTS) -> DataFrame:
     """Run the running-count stream over what has arrived and return the active users."""
     _run(running_session_counts(session_feed(spark, feed_folder), params.since, table, checkpoint))
-    return current_values(spark.read.parquet(table)).filter(F.col("session_count") > params.more_than)
+    return current_values(read_changes(spark, table)).filter(F.col("session_count") > params.more_than)
 
 
 def user_latest_session_stream(spark: SparkSession, feed_folder: str, table: str, checkpoint: str) -> DataFrame:
     _run(running_latest_session(session_feed(spark, feed_folder), table, checkpoint))
-    return current_values(spark.read.parquet(table))
+    return current_values(read_changes(spark, table))
 
 
 def sessions_stream_ingest(spark: SparkSession, feed_folder: str, store: str, checkpoint: str) -> DataFrame:
@@ -162,4 +179,4 @@ def sessions_stream_ingest(spark: SparkSession, feed_folder: str, store: str, ch
 
 def user_profile_stream(spark: SparkSession, feed_folder: str, store: ProfileStore, checkpoint: str) -> DataFrame:
     _run(maintain_profile(session_feed(spark, feed_folder), store, checkpoint))
-    return spark.read.parquet(store.profile_path)
+    return store.profile()

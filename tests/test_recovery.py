@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import glob
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -15,6 +17,10 @@ from journeylens.sources.tables import SiteTables, distinct_sessions, read_table
 from tests.compare import assert_frames_match
 
 
+def _files(path):
+    return set(glob.glob(os.path.join(path, "bucket=*", "*.parquet")))
+
+
 def test_stream_reads_a_table_of_part_files_and_sees_new_input(spark, sf0001, tmp_path):
     sessions = read_table(spark, sf0001, "sessions")
     path = str(tmp_path / "sessions.parquet")
@@ -34,8 +40,12 @@ def test_profile_survives_a_stop_after_the_sessions_were_stored(spark, sf0001, t
     store.add_sessions(distinct_sessions(rest))  # stopped here
     want = SegmentationRun(spark, sf0001).user_profile.toPandas()
     assert_frames_match(store.apply(rest), want, ["user_id"])
-    os.remove(os.path.join(store.metrics_path, "_SUCCESS"))  # stopped while the metrics were written
-    assert_frames_match(store.apply(rest), want, ["user_id"])
+    shutil.rmtree(os.path.join(store.metrics_path, "bucket=3"))  # stopped while the metrics were replaced
+    one = rest.where(F.col("user_id") == rest.where(F.pmod(F.xxhash64("user_id"), F.lit(16)) != 3).first().user_id)
+    before = _files(store.metrics_path)
+    assert_frames_match(store.apply(one), want, ["user_id"])
+    after = _files(store.metrics_path)
+    assert len({os.path.dirname(f) for f in before ^ after}) == 2  # the lost bucket and that of the one user
     some = store.stored_sessions([3])
     assert 0 < some.count() < store.stored_sessions().count()
     assert "PartitionFilters: [isnotnull(bucket" in some._jdf.queryExecution().toString()

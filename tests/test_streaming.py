@@ -93,6 +93,17 @@ def test_a_batch_logs_only_the_users_it_touches(spark, feed_parts):
     assert [r.sessions for r in latest.filter(F.col("user_id") == user).collect()] == [want]
 
 
+def test_snapshots_spare_readers_the_log_before_them(spark, tmp_path):
+    path = str(tmp_path / "log")
+    write = streams._log_changes(path, snapshot_every=3)
+    batches = [[(1, 1), (2, 1)], [(2, 2)], [(3, 1)], [(1, 2)], [], [(3, 5), (4, 1)], [(4, 2)]]
+    for epoch, rows in [*enumerate(batches), (6, batches[6])]:  # the last one is replayed
+        write(spark.createDataFrame(rows, "user_id long, session_count long"), epoch)
+    changes = streams.read_changes(spark, path, 3)
+    assert {r.epoch for r in changes.collect()} == {5, 6}
+    assert {tuple(r) for r in streams.current_values(changes).collect()} == {(1, 2), (2, 2), (3, 5), (4, 2)}
+
+
 def test_silences_equal_batch_after_late_sessions_and_a_restart(spark, sf0001, feed_parts):
     _, parts = feed_parts
     feed, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="silence-")
