@@ -6,7 +6,7 @@ so even a segment holding most users costs one partial row per task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from journeylens.functions.columns import as_double, zero_if_null
@@ -90,6 +90,15 @@ def segment_sizes(clusters: DataFrame, k: int) -> DataFrame:
     )
 
 
+def segment_migration(moves: DataFrame) -> DataFrame:
+    """Number of users for each former and present segment in ``moves``, and their share of the former one's users.
+
+    Users who had no former segment (NULL) form a group of their own.
+    """
+    counts = moves.groupBy("from_cluster", "to_cluster").agg(F.count(F.lit(1)).alias("users"))  # a row per pair of segments
+    return counts.withColumn("share", F.col("users") / F.sum("users").over(Window.partitionBy("from_cluster")))
+
+
 def segment_monthly_review(tables: SiteTables, clusters: DataFrame, tribes: DataFrame) -> DataFrame:
     """Activity, conversion, cancellations and revenue of each segment in each calendar month.
 

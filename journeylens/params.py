@@ -37,7 +37,9 @@ class SegmentationParams:
     ``more_than`` distinct sessions starting on or after ``since``.  ``as_of``
     fixes the clock for age and recency so results never depend on when a job
     runs.  Perk trials measure sessions from ``trial_since`` on, and destination
-    suggestions learn from what was booked before ``learn_until``.
+    suggestions learn from what was booked before ``learn_until``.  Churn risk is
+    foretold on ``risk_as_of`` for the ``silence_days`` that follow, and segments are
+    compared with those before ``moved_since``.
     """
 
     since: dt.datetime = dt.datetime(2023, 1, 4)
@@ -45,6 +47,9 @@ class SegmentationParams:
     as_of: dt.datetime = dt.datetime(2023, 8, 8)
     trial_since: dt.datetime = dt.datetime(2023, 6, 1)
     learn_until: dt.datetime = dt.datetime(2023, 6, 1)
+    risk_as_of: dt.datetime = dt.datetime(2023, 6, 1)
+    silence_days: int = 60
+    moved_since: dt.datetime = dt.datetime(2023, 4, 1)
     k: int = 5
     max_assignments: int = 300
     restarts: int = 10

@@ -21,6 +21,7 @@ from journeylens.operators import (
     cohort,
     correlation,
     detail,
+    discount_lift,
     distance,
     features,
     kmeans,
@@ -31,6 +32,7 @@ from journeylens.operators import (
     retention,
     returning,
     segments,
+    separation,
     stays,
 )
 from journeylens.params import CORRELATION_FEATURES, DEFAULTS
@@ -260,6 +262,16 @@ def segment_sizes(spark: SparkSession, base: str) -> DataFrame:
     return segments.segment_sizes(_run(spark, base).clusters, DEFAULTS.k)
 
 
+def segment_silhouette(spark: SparkSession, base: str) -> DataFrame:
+    run = _run(spark, base)
+    return separation.segment_silhouette(run.zscores, run.clusters, run.z_columns)
+
+
+def segment_discount_lift(spark: SparkSession, base: str) -> DataFrame:
+    run = _run(spark, base)
+    return discount_lift.segment_discount_lift(run.tables.sessions, run.clusters)
+
+
 def segment_rule_labels(spark: SparkSession, base: str) -> DataFrame:
     run = _run(spark, base)
     return segments.segment_rule_labels(run.minmax, run.clusters)
@@ -362,6 +374,18 @@ def user_destination_suggestions(spark: SparkSession, base: str) -> DataFrame:
     return jobs.destination_suggestions_job(spark, base, _out(spark, "user_destination_suggestions", base))
 
 
+def churn_risk_job(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.churn_risk_job(spark, base, _out(spark, "churn_risk_job", base))
+
+
+def segment_migration_job(spark: SparkSession, base: str) -> DataFrame:
+    from journeylens.plans import jobs
+
+    return jobs.segment_migration_job(spark, base, _out(spark, "segment_migration_job", base))
+
+
 def segment_monthly_review_job(spark: SparkSession, base: str) -> DataFrame:
     from journeylens.plans import jobs
 

@@ -7,6 +7,7 @@ leaves identical rows).  Jobs return the stored table read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
 
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from journeylens.functions.columns import ntz_literal
-from journeylens.operators import detail, history, perks, profile, segments, suggestions, trial
+from journeylens.operators import churn_risk, detail, history, perks, profile, segments, suggestions, trial
 from journeylens.operators.reconciliation import booking_issues
 from journeylens.params import DEFAULTS, SegmentationParams
 from journeylens.plans.refresh import read_if_present
@@ -153,6 +154,30 @@ def destination_suggestions_job(spark: SparkSession, base: str, out: str, params
     return stored
 
 
+def churn_risk_job(spark: SparkSession, base: str, out: str, params: SegmentationParams = DEFAULTS) -> DataFrame:
+    """Store for each user the chance that it falls silent, the model that tells it and a report on its scores.
+
+    The model learns from the period just before: who, by what was known at its start,
+    stayed away until its end.  So nothing from ``risk_as_of`` on has any influence.
+    """
+    tables, horizon, now = SiteTables.read(spark, base), params.silence_days, params.risk_as_of
+    dates = [now - dt.timedelta(horizon), now]
+    known = churn_risk.risk_features(materialize(churn_risk.activity_at(tables.users, tables.sessions, dates, horizon)), horizon)
+    model = churn_risk.fit_churn_risk(known.where(F.col("date") < ntz_literal(now)))
+    model.write().overwrite().save(os.path.join(out, "model"))
+    scores = _write(churn_risk.churn_scores(model, known.where(F.col("date") == ntz_literal(now))), os.path.join(out, "scores"))
+    _write(churn_risk.score_report(scores), os.path.join(out, "score_report"))
+    if scores.select("churned").distinct().count() == 2:
+        log.info("churn risk: %.3f of pairs ranked rightly", churn_risk.ranked_rightly(scores))
+    return scores
+
+
+def segment_migration_job(spark: SparkSession, base: str, out: str, params: SegmentationParams = DEFAULTS) -> DataFrame:
+    """Store each user's former and present segment, and how many users made each move."""
+    moves = _write(SegmentationRun(spark, base, params).segment_moves(params.moved_since), os.path.join(out, "segment_moves"))
+    return _write(segments.segment_migration(moves), os.path.join(out, "segment_migration"))
+
+
 def perk_assignment_job(spark: SparkSession, base: str, out: str, params: SegmentationParams = DEFAULTS) -> DataFrame:
     """Bring the stored user-perk table in line with the current segmentation.
 

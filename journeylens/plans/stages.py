@@ -7,11 +7,13 @@ runs eagerly (it iterates); its input is checkpointed first.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from journeylens.functions.columns import ntz_literal
 from journeylens.operators import correlation, features, kmeans, profile, segments
 from journeylens.operators.distance import (
     ads_per_km_bounds,
@@ -160,22 +162,33 @@ class SegmentationRun:
     def tribes(self) -> DataFrame:
         return read_table(self.spark, self.base, "tribes")
 
-    # -- scoring users outside the cohort -------------------------------------
-    def outside_cohort_clusters(self) -> DataFrame:
-        """Users with sessions but outside the cohort, scored with the cohort's
-        scaling constants and the fitted centroids."""
+    # -- scoring by the fitted segmentation -----------------------------------
+    def scored_clusters(self, metrics: DataFrame, flown: DataFrame) -> DataFrame:
+        """user_id and cluster of users with ``metrics`` and distances ``flown``, by the
+        cohort's scaling constants and the fitted centroids."""
         p = self.params
-        metrics = self.all_metrics.filter(F.col("sessions_since") <= p.more_than)
         users = self.tables.users.select("user_id", "birthdate", "home_airport_lat", "home_airport_lon")
-        outsiders = metrics.join(users, "user_id")
-        hotel = profile.with_hotel_hunter_index(outsiders, profile.hotel_ads_bounds(self.cohort_metrics))
-        ads = with_ads_per_km(hotel, self.distance_flown)
-        scaled = with_scaled_ads_per_km(ads, ads_per_km_bounds(self.ads_stage))
-        enriched = features.with_age_recency(
-            with_flight_hunter_index(scaled), p.as_of
-        )
+        hotel = profile.with_hotel_hunter_index(metrics.join(users, "user_id"), profile.hotel_ads_bounds(self.cohort_metrics))
+        scaled = with_scaled_ads_per_km(with_ads_per_km(hotel, flown), ads_per_km_bounds(self.ads_stage))
+        enriched = features.with_age_recency(with_flight_hunter_index(scaled), p.as_of)
         raw = features.segmentation_features(enriched, p.features)
         z = features.features_zscore(raw, p.features, stats=self.feature_statistics)
         data = kmeans.complete_vectors(z, self.z_columns)
         assigned = kmeans.assign(data, self.fixed_seed_fit.centroids)
         return z.select("user_id").join(assigned.select("user_id", "cluster"), "user_id", "left")
+
+    def outside_cohort_clusters(self) -> DataFrame:
+        """Users with sessions but outside the cohort, scored like its members."""
+        return self.scored_clusters(self.all_metrics.filter(F.col("sessions_since") <= self.params.more_than), self.distance_flown)
+
+    def segment_moves(self, since: dt.datetime) -> DataFrame:
+        """user_id, from_cluster and to_cluster of every clustered user.
+
+        ``from_cluster`` is the segment that the sessions before ``since`` alone
+        would have given the user, NULL if there are none.
+        """
+        members = self.clusters.where("cluster is not null").select("user_id", F.col("cluster").alias("to_cluster"))
+        earlier = self.tables.with_sessions(self.tables.sessions.where(F.col("session_start") < ntz_literal(since)))
+        metrics = materialize(profile.all_user_metrics(earlier, self.params.since).join(members, "user_id", "left_semi"))
+        former = self.scored_clusters(metrics, user_distance_flown(earlier, self.tables.users))
+        return members.join(former.withColumnRenamed("cluster", "from_cluster"), "user_id", "left").select("user_id", "from_cluster", "to_cluster")
