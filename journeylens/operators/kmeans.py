@@ -5,9 +5,8 @@ lowest cluster id):
 
 * ``kmeans_fixed_seeds``: seeds are the vectors of the k smallest user ids and
   Lloyd steps run until no assignment changes.  Fully deterministic.
-* ``kmeans_restarts``: MLlib's k-means|| fits with successive seeds; the fit
-  with the lowest cost is refined with the same Lloyd steps so every user ends
-  nearest the mean of its own cluster.
+* ``kmeans_restarts``: starting centroids from MLlib's k-means|| with successive
+  seeds, refined with the same Lloyd steps; the fit with the lowest cost is kept.
 
 Each Lloyd step is one aggregate over the checkpointed feature table grouped by
 (model, cluster), so any number of models advance in one pass; only their
@@ -25,6 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -177,65 +177,72 @@ def inertias(data: DataFrame, models: list[Centroids]) -> list[float]:
     return [float(value or 0.0) for value in data.agg(*[total.alias(f"m{i}") for i, total in enumerate(sums)]).first()]
 
 
-def _reseed_empty(data: DataFrame, columns: tuple[str, ...], centroids: Centroids) -> Centroids | None:
-    """Give one empty cluster the user farthest from its current centroid.
+def clusters_in_use(data: DataFrame, models: list[Centroids]) -> list[set[int]]:
+    """Ids of the clusters that hold users, for each model, in one pass."""
+    used = [F.collect_set(nearest(centroids)["cluster"]).alias(f"m{i}") for i, centroids in enumerate(models)]
+    return [set(ids) for ids in data.agg(*used).first()]
 
-    Returns None when no cluster is empty (or nothing can be moved)."""
-    near = data.select(nearest(centroids).alias("__best"), *columns)
-    filled = {r["cluster"] for r in near.select("__best.cluster").distinct().collect()}
-    empty = [j for j in range(len(centroids)) if j not in filled]
-    if not empty:
-        return None
-    far = near.orderBy(F.desc("__best.distance_sq")).first()
-    if far is None or far["__best"]["distance_sq"] == 0:
-        return None
-    out = list(centroids)
-    out[empty[0]] = [float(far[c]) for c in columns]
-    return out
 
-
-def kmeans_restarts(
-    data: DataFrame, columns: tuple[str, ...], k: int, restarts: int, max_iter: int
-) -> Centroids:
-    """Best-of-``restarts`` MLlib k-means (seeds 0..restarts-1), refined to a Lloyd fixed point.
-
-    MLlib can return fewer than k centres or leave a cluster empty; empty
-    clusters are re-seeded with the farthest user so the fit has k non-empty
-    clusters whenever the data has k distinct vectors.
+def _filled_up(data: DataFrame, columns: tuple[str, ...], centroids: Centroids, max_assignments: int) -> Centroids:
+    """Centroids refined after giving each empty cluster the user farthest from its centroid, one at a time."""
+    while empty := set(range(len(centroids))) - clusters_in_use(data, [centroids])[0]:
+        far = data.select(nearest(centroids).alias("__best"), *columns).orderBy(F.desc("__best.distance_sq")).first()
+        if far["__best"]["distance_sq"] == 0:
+            break
+        seeded = list(centroids)
+        seeded[min(empty)] = [float(far[c]) for c in columns]
+        # each new seed lowers the total distance, so this ends, and always on a refinement
+        centroids = lloyd(data, columns, [seeded], max_assignments)[0].centroids
+    return centroids
+
+
+def _spread_out(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> Centroids:
+    """``k`` of the points, drawn one by one with a chance that grows with the distance to those before (k-means++)."""
+    draw = np.random.default_rng([seed, k])
+    chance, picked = weights.astype(float), []
+    nearest_sq = np.full(len(points), np.inf)
+    while len(picked) < k and chance.sum() > 0:
+        picked.append(draw.choice(len(points), p=chance / chance.sum()))
+        nearest_sq = np.minimum(nearest_sq, ((points - points[picked[-1]]) ** 2).sum(axis=1))
+        chance = weights * nearest_sq
+    return [points[i].tolist() for i in picked] + [None] * (k - len(picked))
+
+
+def kmeans_restarts(data: DataFrame, columns: tuple[str, ...], ks: tuple[int, ...], restarts: int, max_iter: int) -> list[Centroids]:
+    """For each k of ``ks`` the best of ``restarts`` randomised k-means fits (seeds 0..restarts-1), at a Lloyd fixed point.
+
+    MLlib's k-means|| runs once per seed and finds twice as many centres as the
+    largest k needs.  Starting centroids for every k are drawn from those, weighted by
+    their users, and all models are then refined together in the same passes.
+
+    A fit has k non-empty clusters whenever the data has k distinct vectors, else one
+    per distinct vector.  Without data no cluster has a centroid.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    n_distinct = data.select(*columns).distinct().limit(k).count()
-    k_eff = max(1, min(k, n_distinct))
-    if k_eff == 1:
-        mean = data.agg(*[F.avg(c).alias(c) for c in columns]).first()
-        return [[float(mean[c]) for c in columns]]
+    distinct = data.select(*columns).distinct().limit(max(ks)).count()
+    if distinct == 0:
+        return [[None] * k for k in ks]
     vectors = VectorAssembler(inputCols=list(columns), outputCol="__features").transform(data).select("__features").persist()
 
-    def fit(seed: int) -> tuple[float, int, list[list[float]]]:
-        # MLlib only chooses the starting centroids; the Lloyd refinement below
-        # reaches the exact fixed point, so MLlib's default tolerance suffices.
-        model = KMeans(k=k_eff, seed=seed, maxIter=max_iter, featuresCol="__features", tol=1e-4).fit(vectors)
-        return model.summary.trainingCost, seed, [list(map(float, c)) for c in model.clusterCenters()]
+    def candidates(seed: int) -> tuple[np.ndarray, np.ndarray]:
+        model = KMeans(k=max(2, 2 * max(ks)), seed=seed, maxIter=2, featuresCol="__features").fit(vectors)
+        centres = np.array(model.clusterCenters())
+        return centres, np.array(model.summary.clusterSizes)[: len(centres)]  # sizes of centres not found are 0
 
-    # Restarts are independent jobs; submitting them from several threads lets
+    # The runs are independent jobs; submitting them from several threads lets
     # Spark interleave their small stages instead of running them one by one.
     with ThreadPoolExecutor(max_workers=max(1, min(restarts, 4))) as pool:
-        fits = list(pool.map(fit, range(restarts)))
+        drawn = list(pool.map(candidates, range(restarts)))
     vectors.unpersist()
-    best = min(fits, key=lambda f: (f[0], f[1]))
-    best = (best[0], best[2])
-    centroids: Centroids = best[1] + [None] * (k_eff - len(best[1]))
-    if any(c is None for c in centroids):
-        filled = [c for c in centroids if c is not None]
-        centroids = filled + [filled[0]] * (k_eff - len(filled))
-    while True:  # each new seed lowers the total distance, so this ends, and always on a refinement
-        centroids = lloyd(data, columns, [centroids], max_iter)[0].centroids
-        reseeded = _reseed_empty(data, columns, centroids)
-        if reseeded is None:
-            return centroids
-        centroids = reseeded
+    sizes = [min(k, distinct) for k in ks]
+    starts = [_spread_out(*drawn[seed], k, seed) for k in sizes for seed in range(restarts)]
+    refined = [fit.centroids for fit in lloyd(data, columns, starts, max_iter)]
+    costs = inertias(data, refined)
+    best = [refined[min(range(i, i + restarts), key=costs.__getitem__)] for i in range(0, len(refined), restarts)]
+    in_use = clusters_in_use(data, best)
+    return [c if len(used) == k else _filled_up(data, columns, c, max_iter) for c, used, k in zip(best, in_use, sizes)]
 
 
 def renumber_by_smallest_user(assigned: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ several results or to change parameters.
 from __future__ import annotations
 
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -213,13 +212,10 @@ def kmeans_elbow(spark: SparkSession, base: str) -> DataFrame:
 
 
 def kmeans_elbow_mllib(spark: SparkSession, base: str) -> DataFrame:
-    """The same from randomised restarts.  The fits are independent, so they are
-    submitted from a few threads and Spark interleaves their small jobs."""
+    """The same from randomised restarts."""
     run = _run(spark, base)
-    with kmeans.in_memory(run.clustering_input) as data, ThreadPoolExecutor(max_workers=4) as pool:
-        models = list(
-            pool.map(lambda k: kmeans.kmeans_restarts(data, run.z_columns, k, DEFAULTS.restarts, DEFAULTS.max_assignments), DEFAULTS.elbow_ks)
-        )
+    with kmeans.in_memory(run.clustering_input) as data:
+        models = kmeans.kmeans_restarts(data, run.z_columns, DEFAULTS.elbow_ks, DEFAULTS.restarts, DEFAULTS.max_assignments)
         found = kmeans.inertias(data, models)
     return spark.createDataFrame(list(zip(DEFAULTS.elbow_ks, found)), "k int, inertia double")
 

@@ -142,7 +142,7 @@ class SegmentationRun:
     def clusters_mllib(self) -> DataFrame:
         p = self.params
         with kmeans.in_memory(self.clustering_input) as data:
-            centroids = kmeans.kmeans_restarts(data, self.z_columns, p.k, p.restarts, p.max_assignments)
+            centroids = kmeans.kmeans_restarts(data, self.z_columns, (p.k,), p.restarts, p.max_assignments)[0]
         assigned = kmeans.assign(self.clustering_input, centroids)
         return kmeans.renumber_by_smallest_user(kmeans.with_cohort_rows(self.zscores, assigned)).select("user_id", "cluster")
 

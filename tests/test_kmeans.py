@@ -79,7 +79,7 @@ def test_restarts_give_k_clusters_each_user_nearest_own_mean(spark):
     ids, x = _blobs()
     df = _frame(spark, ids, x)
     data = kmeans.clustering_input(df, COLS)
-    centroids = kmeans.kmeans_restarts(data, COLS, 5, restarts=3, max_iter=50)
+    centroids = kmeans.kmeans_restarts(data, COLS, (5,), restarts=3, max_iter=50)[0]
     assigned = kmeans.renumber_by_smallest_user(kmeans.assign(data, centroids)).select("user_id", "cluster")
     rows = {r.user_id: r.cluster for r in assigned.collect()}
     labels = np.array([rows[int(i)] for i in ids])
@@ -91,3 +91,25 @@ def test_restarts_give_k_clusters_each_user_nearest_own_mean(spark):
     # cluster 0 holds the smallest user id, cluster 1 the smallest outside cluster 0, ...
     firsts = [min(int(i) for i, l in zip(ids, labels) if l == j) for j in range(5)]
     assert firsts == sorted(firsts)
+
+
+def test_restarts_of_several_k_are_fixed_points_at_least_as_good_as_fixed_seeds(spark):
+    ids, x = _blobs()
+    data = kmeans.clustering_input(_frame(spark, ids, x), COLS)
+    ks = (1, 2, 5, 7)
+    models = kmeans.kmeans_restarts(data, COLS, ks, restarts=5, max_iter=100)
+    found = kmeans.inertias(data, models)
+    assert found[0] == pytest.approx(((x - x.mean(axis=0)) ** 2).sum(), rel=1e-9)
+    for k, centroids, inertia in zip(ks, models, found):
+        distance = ((x[:, None] - np.array(centroids)[None]) ** 2).sum(axis=2)
+        labels = distance.argmin(axis=1)
+        assert sorted(set(labels)) == list(range(k))
+        assert np.stack([x[labels == j].mean(axis=0) for j in range(k)]) == pytest.approx(np.array(centroids))
+        assert inertia == pytest.approx(distance.min(axis=1).sum())
+        assert inertia <= brute_force_lloyd(ids, x, k)[1].sum() * 1.05
+
+
+def test_restarts_on_few_distinct_vectors_and_on_none(spark):
+    few = kmeans.clustering_input(_frame(spark, [1, 2, 3, 4], np.array([[1.0, 1, 1], [1, 1, 1], [2, 2, 2], [9, 9, 9]])), COLS)
+    assert [sorted(c) for c in kmeans.kmeans_restarts(few, COLS, (1, 3, 5), restarts=2, max_iter=20)[1:]] == [[[1.0] * 3, [2.0] * 3, [9.0] * 3]] * 2
+    assert kmeans.kmeans_restarts(few.limit(0), COLS, (1, 2), restarts=2, max_iter=20) == [[None], [None, None]]
