@@ -7,11 +7,12 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from journeylens.operators import detail, distance, profile_sql
 from journeylens.plans import jobs
 from journeylens.plans.stages import SegmentationRun
 from journeylens.sources.csv_io import content_digest
-from journeylens.sources.tables import distinct_sessions, read_table
-from tests.compare import assert_frames_match
+from journeylens.sources.tables import SiteTables, distinct_sessions, read_table
+from tests.compare import assert_frames_match, duckdb_result
 
 
 def test_profile_job_rerun_replaces_with_identical_rows(spark, sf0001):
@@ -62,3 +63,26 @@ def test_segment_report_sizes_add_up(spark, sf0001):
     assert report.agg(F.sum("users")).first()[0] == clustered
     matrix = spark.read.parquet(os.path.join(out, "segment_feature_matrix"))
     assert matrix.count() == 17
+
+
+def test_stored_extract_matches_sql(spark, sf0001, tmp_path):
+    stored = jobs.session_extract_job(spark, sf0001, str(tmp_path))
+    assert_frames_match(stored, duckdb_result(sf0001, detail.SESSION_TRIP_DETAIL_SQL), ["session_id"])
+
+
+def test_enriched_profile_follows_from_profile_and_distances(spark, sf0001, tmp_path):
+    stored = jobs.enriched_profile_job(spark, sf0001, str(tmp_path))
+    want = duckdb_result(sf0001, profile_sql.USER_PROFILE_SQL).set_index("user_id")
+    # discount value per kilometre, put together in pandas from single sessions
+    tables = SiteTables.read(spark, sf0001)
+    flown = distance.trip_geodesic_distance(tables, tables.users).toPandas().dropna(subset="distance").groupby("user_id")["distance"].sum()
+    value = duckdb_result(
+        sf0001,
+        """SELECT user_id, sum(coalesce(flight_discount_amount, 0) * coalesce(base_fare_usd, 0))::DOUBLE AS usd
+        FROM (SELECT DISTINCT session_id, user_id, trip_id, flight_discount_amount FROM sessions) LEFT JOIN flights USING (trip_id) GROUP BY user_id""",
+    ).set_index("user_id")["usd"]
+    per_km = (value / flown).reindex(want.index).fillna(0)
+    want["scaled_ads_per_km"] = (per_km - per_km.min()) / (per_km.max() - per_km.min())
+    want["flight_hunter_index"] = want["scaled_ads_per_km"] * want["flight_discount_proportion"] * want["average_flight_discount"]
+    assert want["flight_hunter_index"].max() > 0
+    assert_frames_match(stored, want.reset_index()[stored.columns], ["user_id"])
