@@ -137,20 +137,20 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", name
     # The generator, the look-up and the comparisons are one pass: no word but a looked-up one leaves it.
     spread = read.select("key", "row", "all", F.posexplode("all").alias("at", "word"))
     start = F.col("at") - F.col("place")
-    met = spread.join(F.broadcast(postings), "word").where(F.col("template").isNull() | (start >= 0))
+    # Most rare words stand outside any key phrase; dropped here, they are neither shuffled nor sorted.
+    verified = F.when(start >= 0, F.slice("all", start + F.col("phrase_at") + 1, F.size("phrase")) == F.col("phrase"))
+    met = spread.join(F.broadcast(postings), "word").where(F.col("template").isNull() | verified)
     there = F.slice("all", start + 1, F.size("words"))
     alike = F.aggregate(F.zip_with(there, "words", lambda a, b: F.when(a == b, 1).otherwise(0)), F.lit(0), lambda n, x: n + x)
     hits = met.select(
         "key", "row", "template", "label", "is_name", "looked_up",
         F.coalesce(start, "at").alias("start"),
-        (F.slice("all", start + F.col("phrase_at") + 1, F.size("phrase")) == F.col("phrase")).alias("verified"),
         (alike / F.size("words")).alias("share"),
         (F.element_at("all", 1) == "").cast("int").alias("shift"),
     )
-    places = hits.groupBy("key", "row", "template", "start").agg(
-        *[F.first(c).alias(c) for c in ("label", "is_name", "looked_up", "verified", "share", "shift")], F.count(F.lit(1)).alias("agree")
-    )
-    found = places.where(F.col("template").isNull() | (F.col("verified") & (2 * F.col("agree") > F.col("looked_up"))))
+    # every other column follows from the template and its start
+    places = hits.groupBy(*hits.columns).agg(F.count(F.lit(1)).alias("agree"))
+    found = places.where(F.col("template").isNull() | (2 * F.col("agree") > F.col("looked_up")))
     word = F.when(F.col("is_name"), F.col("start") - F.col("shift"))
     return (
         found.groupBy("key", "row")

@@ -152,6 +152,15 @@ def test_licenses(spark):
     assert got == {0: (0, 0, None, None, ""), 1: (5, 2, 0, 3, "mit"), 2: (4, 1, 1, 1, "gpl"), 3: (1, 0, None, None, ""), 4: (9, 0, None, None, "mit")}
 
 
+def test_rare_words_outside_a_notice_are_neither_shuffled_nor_sorted(spark):
+    # made-up texts: many words that stand in key phrases, but no notice
+    docs = spark.createDataFrame([(i, "license public mit software free charge " * 50) for i in range(20)], "doc_id long, text string")
+    found = license_scan.scan_licenses(docs)
+    assert {(r.n_words, r.labels) for r in found.collect()} == {(300, "")}
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan
+
+
 def test_short_creative_commons_notices(spark):
     # made-up notices
     texts = ["Notes. Licensed under CC BY-NC 4.0.", "Released under the CC BY license", "(CC-BY-SA)", "cc by-nd", "Photo: CC BY 2.5", "Send me a cc by mail"]
