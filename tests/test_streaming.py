@@ -93,6 +93,15 @@ def test_a_batch_logs_only_the_users_it_touches(spark, feed_parts):
     assert [r.sessions for r in latest.filter(F.col("user_id") == user).collect()] == [want]
 
 
+def test_a_backlog_of_small_files_is_read_in_few_batches(spark, feed_parts, tmp_path):
+    sessions, _ = feed_parts
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "latest")
+    sessions.repartition(12).write.parquet(feed)
+    latest = streams.user_latest_session_stream(spark, feed, table, str(tmp_path / "ck"))
+    assert latest.count() == sessions.select("user_id").distinct().count()
+    assert len(glob.glob(os.path.join(table, "epoch=*"))) == 1
+
+
 def test_snapshots_spare_readers_the_log_before_them(spark, tmp_path):
     path = str(tmp_path / "log")
     write = streams._log_changes(path, snapshot_every=3)
