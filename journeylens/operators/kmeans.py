@@ -8,9 +8,9 @@ lowest cluster id):
 * ``kmeans_restarts``: starting centroids from MLlib's k-means|| with successive
   seeds, refined with the same Lloyd steps; the fit with the lowest cost is kept.
 
-Each Lloyd step is one aggregate over the checkpointed feature table grouped by
-(model, cluster), so any number of models advance in one pass; only their
-centroids reach the driver.  A step also gathers a signature of each cluster's
+Each Lloyd step is one pass over the checkpointed feature table: every partition
+adds up the users of each cluster of each model, so any number of models advance
+together; only their centroids reach the driver.  A step also gathers a signature of each cluster's
 members.  Equal signatures in two steps mean that no assignment changed, so no
 per-user state is carried between steps and the lineage never grows.
 """
@@ -25,6 +25,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -44,7 +45,17 @@ class KMeansFit:
     converged: bool
 
 
+@dataclass
+class ClusterTotals:
+    users: int
+    signature: tuple[float, ...]  # sums of three 20-bit parts of the members' hashes, exact in any order
+    sums: list[float]  # of each feature
+    distance_sq: float
+
+
 VECTOR = "__v"
+PARTITION_ROWS = 50_000
+BLOCK = 1 << 17  # distances computed at once, which fit a processor's cache
 
 
 def complete_vectors(zscores: DataFrame, columns: tuple[str, ...]) -> DataFrame:
@@ -63,45 +74,91 @@ def clustering_input(zscores: DataFrame, columns: tuple[str, ...]) -> DataFrame:
 
 @contextmanager
 def in_memory(data: DataFrame) -> Iterator[DataFrame]:
-    """Keeps ``data`` cached while a fit iterates over it."""
-    data.persist()
+    """Keeps ``data`` cached while a fit iterates over it, in no more partitions than its rows and the cores need.
+
+    Every pass starts a task for each partition, which takes longer than comparing a few hundred users.
+    """
+    cores = data.sparkSession.sparkContext.defaultParallelism
+    held = data.coalesce(max(cores, data.count() // PARTITION_ROWS)).persist()
     try:
-        yield data
+        yield held
     finally:
-        data.unpersist()
-
+        held.unpersist()
 
-_CENTROIDS = "array<struct<id: int, at: array<double>>>"
-
-
-def _listed(centroids: Centroids) -> list[dict]:
-    return [{"id": i, "at": [float(x) for x in c]} for i, c in enumerate(centroids) if c is not None]
-
-
-def _constant(value: list, ddl: str) -> Column:
-    """A nested constant as one text literal, so plans stay small and the same from step to step."""
-    return F.from_json(F.lit(json.dumps(value)), ddl)
 
+def nearest(centroids: Centroids) -> Column:
+    """A struct of ``distance_sq`` and ``cluster``, the id of the centroid nearest the packed feature array.
 
-def _nearest(centroids: Column) -> Column:
+    Ties go to the lowest cluster id; clusters without a centroid are skipped.
+    """
+    # one text literal, so plans stay small and the same from step to step
+    listed = json.dumps([{"id": i, "at": [float(x) for x in c]} for i, c in enumerate(centroids) if c is not None])
     vec = F.col(VECTOR)
 
     def reach(c: Column) -> Column:
         squares = F.zip_with(vec, c["at"], lambda x, y: (x - y) * (x - y))
         return F.struct(F.aggregate(squares, F.lit(0.0), lambda acc, t: acc + t).alias("distance_sq"), c["id"].alias("cluster"))
 
-    return F.array_min(F.transform(centroids, reach))
+    return F.array_min(F.transform(F.from_json(F.lit(listed), "array<struct<id: int, at: array<double>>>"), reach))
 
 
-def nearest(centroids: Centroids) -> Column:
-    """A struct of ``distance_sq`` and ``cluster``, the id of the centroid nearest the packed feature array.
+def _squared_distances(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Of each vector (row) to each centre (column), summed feature by feature as ``nearest`` does, so both agree to the last bit."""
+    total = np.zeros((len(vectors), len(centres)))
+    for feature in range(vectors.shape[1]):
+        apart = vectors[:, feature, None] - centres[:, feature]
+        apart *= apart
+        total += apart
+    return total
 
-    Ties go to the lowest cluster id; clusters without a centroid are skipped.
-    """
-    return _nearest(_constant(_listed(centroids), _CENTROIDS))
 
+def cluster_totals(data: DataFrame, models: list[Centroids]) -> list[dict[int, ClusterTotals]]:
+    """For each model its clusters in use and what their users add up to, all in one pass over ``data``.
 
-def lloyd(data: DataFrame, columns: tuple[str, ...], seeds: list[Centroids], max_assignments: int) -> list[KMeansFit]:
+    Users are compared with the centroids of all models in blocks, and each
+    partition gives one row for each cluster.
+    """
+    centres = [c for centroids in models for c in centroids if c is not None]
+    if not centres:
+        return [{} for _ in models]
+    where = [(m, i) for m, centroids in enumerate(models) for i, c in enumerate(centroids) if c is not None]
+    owner = np.array([m for m, _ in where])
+    begins = np.flatnonzero(np.append(True, owner[1:] != owner[:-1]))
+    spans = list(zip(begins.tolist(), [*begins[1:].tolist(), len(owner)]))
+    at = np.array(centres, dtype=float)
+    width = at.shape[1]
+    block = max(16, BLOCK // len(at))
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # distance, users, three parts of the signature, features
+        totals = np.zeros((len(at), 5 + width))
+        for batch in batches:
+            vectors = batch.column("vector").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
+            member = batch.column("member").to_numpy().view(np.uint64)
+            parts = [(member >> np.uint64(shift) & np.uint64(0xFFFFF)).astype(float) for shift in (0, 20, 40)]
+            figures = np.column_stack([np.ones(len(vectors)), *parts, vectors])
+            for start in range(0, len(vectors), block):
+                distances = _squared_distances(vectors[start : start + block], at)
+                rows = np.arange(len(distances))
+                picked = np.zeros(distances.shape)
+                for a, b in spans:
+                    picked[rows, a + distances[:, a:b].argmin(axis=1)] = 1  # the first of equals
+                totals[:, 0] += (picked * distances).sum(axis=0)
+                totals[:, 1:] += picked.T @ figures[start : start + block]
+        used = np.flatnonzero(totals[:, 1])
+        yield pa.RecordBatch.from_pydict({"centre": pa.array(used, pa.int32()), "totals": pa.array(totals[used].tolist(), pa.list_(pa.float64()))})
+
+    vectors = data.select(F.col(VECTOR).alias("vector"), F.xxhash64("user_id").alias("member"))
+    parts = vectors.mapInArrow(add_up, "centre int, totals array<double>")
+    sums = parts.groupBy("centre").agg(*[F.sum(F.col("totals")[i]).alias(f"t{i}") for i in range(5 + width)])
+    found: list[dict[int, ClusterTotals]] = [{} for _ in models]
+    for centre, distance, users, *rest in sums.collect():  # one row for each cluster
+        model, cluster = where[centre]
+        found[model][cluster] = ClusterTotals(int(users), tuple(rest[:3]), rest[3:], distance)
+    return found
+
+
+def lloyd(data: DataFrame, seeds: list[Centroids], max_assignments: int) -> list[KMeansFit]:
     """Lloyd iterations of one model per entry of ``seeds``: assign, re-centre, until assignments stop changing.
 
     An empty cluster keeps its centroid.  The returned centroids are those the
@@ -109,37 +166,20 @@ def lloyd(data: DataFrame, columns: tuple[str, ...], seeds: list[Centroids], max
     """
     fits = [KMeansFit(centroids, 0, all(c is None for c in centroids)) for centroids in seeds]
     moving = {m: (fit.centroids, None) for m, fit in enumerate(fits) if not fit.converged}
-    member = F.xxhash64("user_id")
     for step in range(1, max_assignments + 1):
         if not moving:
             break
-        models = _constant(
-            [{"model": m, "centroids": _listed(centroids)} for m, (centroids, _) in moving.items()],
-            f"array<struct<model: int, centroids: {_CENTROIDS}>>",
-        )
-        picks = F.transform(models, lambda m: F.struct(m["model"].alias("model"), _nearest(m["centroids"])["cluster"].alias("cluster")))
-        stats = (
-            data.select("user_id", *columns, F.inline(picks))
-            .groupBy("model", "cluster")
-            .agg(
-                F.count(F.lit(1)).alias("__n"),
-                F.bit_xor(member).alias("__xor"),
-                F.sum(F.shiftrightunsigned(member, 33)).alias("__sum"),
-                *[F.sum(c).alias(c) for c in columns],
-            )
-            .collect()
-        )
+        totals = cluster_totals(data, [centroids for centroids, _ in moving.values()])
         log.debug("lloyd step %d: %d models under way", step, len(moving))
-        for m, (centroids, before) in list(moving.items()):
-            own = [r for r in stats if r["model"] == m]
-            members = {r["cluster"]: (r["__n"], r["__xor"], r["__sum"]) for r in own}
+        for (m, (centroids, before)), own in zip(list(moving.items()), totals):
+            members = {cluster: (t.users, t.signature) for cluster, t in own.items()}
             fits[m] = KMeansFit(centroids, step, members == before)
             if members == before:
                 del moving[m]
                 continue
             centred = list(centroids)
-            for r in own:
-                centred[r["cluster"]] = [r[c] / r["__n"] for c in columns]
+            for cluster, t in own.items():
+                centred[cluster] = [x / t.users for x in t.sums]
             moving[m] = (centred, members)
     return fits
 
@@ -161,7 +201,7 @@ def assign(data: DataFrame, centroids: Centroids) -> DataFrame:
 def kmeans_fixed_seeds(data: DataFrame, columns: tuple[str, ...], ks: tuple[int, ...], max_assignments: int) -> list[KMeansFit]:
     """One fit for each k of ``ks``, all advanced together."""
     seeds = smallest_id_seeds(data, columns, max(ks))
-    return lloyd(data, columns, [seeds[:k] for k in ks], max_assignments)
+    return lloyd(data, [seeds[:k] for k in ks], max_assignments)
 
 
 def with_cohort_rows(zscores: DataFrame, assigned: DataFrame) -> DataFrame:
@@ -171,28 +211,19 @@ def with_cohort_rows(zscores: DataFrame, assigned: DataFrame) -> DataFrame:
 
 def inertias(data: DataFrame, models: list[Centroids]) -> list[float]:
     """Sum of squared distances to the nearest centroid for each model, in one pass."""
-    sums = [
-        F.lit(0.0) if all(c is None for c in centroids) else F.sum(nearest(centroids)["distance_sq"]) for centroids in models
-    ]
-    return [float(value or 0.0) for value in data.agg(*[total.alias(f"m{i}") for i, total in enumerate(sums)]).first()]
-
-
-def clusters_in_use(data: DataFrame, models: list[Centroids]) -> list[set[int]]:
-    """Ids of the clusters that hold users, for each model, in one pass."""
-    used = [F.collect_set(nearest(centroids)["cluster"]).alias(f"m{i}") for i, centroids in enumerate(models)]
-    return [set(ids) for ids in data.agg(*used).first()]
+    return [float(sum(t.distance_sq for t in own.values())) for own in cluster_totals(data, models)]
 
 
 def _filled_up(data: DataFrame, columns: tuple[str, ...], centroids: Centroids, max_assignments: int) -> Centroids:
     """Centroids refined after giving each empty cluster the user farthest from its centroid, one at a time."""
-    while empty := set(range(len(centroids))) - clusters_in_use(data, [centroids])[0]:
+    while empty := set(range(len(centroids))) - set(cluster_totals(data, [centroids])[0]):
         far = data.select(nearest(centroids).alias("__best"), *columns).orderBy(F.desc("__best.distance_sq")).first()
         if far["__best"]["distance_sq"] == 0:
             break
         seeded = list(centroids)
         seeded[min(empty)] = [float(far[c]) for c in columns]
         # each new seed lowers the total distance, so this ends, and always on a refinement
-        centroids = lloyd(data, columns, [seeded], max_assignments)[0].centroids
+        centroids = lloyd(data, [seeded], max_assignments)[0].centroids
     return centroids
 
 
@@ -238,11 +269,11 @@ def kmeans_restarts(data: DataFrame, columns: tuple[str, ...], ks: tuple[int, ..
     vectors.unpersist()
     sizes = [min(k, distinct) for k in ks]
     starts = [_spread_out(*drawn[seed], k, seed) for k in sizes for seed in range(restarts)]
-    refined = [fit.centroids for fit in lloyd(data, columns, starts, max_iter)]
-    costs = inertias(data, refined)
-    best = [refined[min(range(i, i + restarts), key=costs.__getitem__)] for i in range(0, len(refined), restarts)]
-    in_use = clusters_in_use(data, best)
-    return [c if len(used) == k else _filled_up(data, columns, c, max_iter) for c, used, k in zip(best, in_use, sizes)]
+    refined = [fit.centroids for fit in lloyd(data, starts, max_iter)]
+    totals = cluster_totals(data, refined)
+    costs = [sum(t.distance_sq for t in own.values()) for own in totals]
+    best = [min(range(i, i + restarts), key=costs.__getitem__) for i in range(0, len(refined), restarts)]
+    return [refined[i] if len(totals[i]) == k else _filled_up(data, columns, refined[i], max_iter) for i, k in zip(best, sizes)]
 
 
 def renumber_by_smallest_user(assigned: DataFrame) -> DataFrame:

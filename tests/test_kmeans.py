@@ -75,6 +75,16 @@ def test_inertias_of_models_fitted_together(spark):
     assert got[1:] == pytest.approx([brute_force_lloyd(ids, x, k)[1].sum() for k in (2, 4)], rel=1e-9)
 
 
+def test_totals_of_several_models_come_from_one_pass(spark):
+    ids, x = _blobs(50)
+    data = kmeans.clustering_input(_frame(spark, ids, x), COLS).repartition(3)
+    models = [[x[0].tolist(), None, x[1].tolist(), x[0].tolist()], [None], [x[2].tolist()]]
+    first, none, one = kmeans.cluster_totals(data, models)
+    near = ((x - x[0]) ** 2).sum(axis=1) <= ((x - x[1]) ** 2).sum(axis=1)  # equal centroids: the lowest id has all users
+    assert {c: t.users for c, t in first.items()} == {0: near.sum(), 2: (~near).sum()} and none == {}
+    assert first[0].sums == pytest.approx(x[near].sum(axis=0)) and one[0].distance_sq == pytest.approx(((x - x[2]) ** 2).sum())
+
+
 def test_restarts_give_k_clusters_each_user_nearest_own_mean(spark):
     ids, x = _blobs()
     df = _frame(spark, ids, x)
