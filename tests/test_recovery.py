@@ -12,6 +12,7 @@ from journeylens.operators.perks import perk_catalog_normalized
 from journeylens.plans import catalog
 from journeylens.plans.refresh import ProfileStore
 from journeylens.plans.stages import SegmentationRun
+from journeylens.sources import csv_io
 from journeylens.sources.csv_io import csv_roundtrip
 from journeylens.sources.tables import SiteTables, distinct_sessions, read_table
 from tests.compare import assert_frames_match
@@ -58,6 +59,13 @@ def test_csv_keeps_text_that_looks_like_the_null_marker(spark, tmp_path):
     assert sorted(tuple(r) for r in back.collect()) == rows
 
 
+def test_csv_files_hold_a_bounded_number_of_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_io, "FILE_ROWS", 10)
+    df = spark.range(95).coalesce(1)
+    assert csv_roundtrip(df, str(tmp_path / "out"), df.schema).count() == 95
+    assert len(glob.glob(str(tmp_path / "out" / "part-*"))) == 10
+
+
 def test_perk_names_lose_all_outer_white_space(spark, sf0001):
     perks = read_table(spark, sf0001, "perks").withColumn("perk_name", F.concat(F.lit(" \t\n"), F.trim("perk_name"), F.lit("\n ")))
     names = [r.name for r in perk_catalog_normalized(perks).collect()]
