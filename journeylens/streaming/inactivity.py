@@ -1,30 +1,30 @@
 """Customers who fall silent, told from the session feed as it comes.
 
-The state of a user are its times of activity: spans of sessions that follow each
-other in less than the silence asked for.  What lies between two spans is a
-silence.  A late session joins spans, widens one or makes one of its own, so it
-shortens, splits or withdraws a silence without any session being kept.  Spans
-come out the same in any order and however often a session is delivered.
+Time is cut into stretches as long as the silence asked for.  No silence fits between
+two sessions of one stretch, so its first and last session are all that has to be
+kept of it.  Joined where less than a silence lies between them, a user's stretches
+are its spans of activity, and what lies between two spans is a silence.  A late
+session widens a stretch or makes one of its own, so it shortens, splits or withdraws
+a silence without any session being kept.  Stretches come out the same in any order
+and however often a session is delivered.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from journeylens.functions.columns import ntz_literal
-from journeylens.streaming.sessions import _log_changes, _run, read_changes, session_feed, use_rocksdb_state
+from journeylens.streaming.sessions import _log_changes, _run, current_values, read_changes, session_feed, use_rocksdb_state
 
 EPOCH = dt.datetime(1970, 1, 1)
 SILENCE = dt.timedelta(days=60)
-_SPANS = "begins array<long>, ends array<long>"
+_STRETCH = ("user_id", "stretch")
 
 
 def joined_spans(begins: np.ndarray, ends: np.ndarray, gap: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,26 +36,16 @@ def joined_spans(begins: np.ndarray, ends: np.ndarray, gap: int) -> tuple[np.nda
 
 
 def follow_activity(feed: DataFrame, table: str, checkpoint: str, silence: dt.timedelta = SILENCE) -> StreamingQuery:
-    """Keeps each user's spans of activity, and logs those of the users that a batch touched at ``table``."""
+    """Keeps the first and last session of each user's stretches, and logs the stretches that a batch touched at ``table``."""
     use_rocksdb_state(feed.sparkSession)
-    gap = silence // dt.timedelta(microseconds=1)
-
-    def update(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        begins, ends = (np.array(x, np.int64) for x in (state.get if state.exists else ([], [])))
-        for batch in batches:
-            moments = batch["moment"].to_numpy()
-            begins, ends = joined_spans(np.append(begins, moments), np.append(ends, moments), gap)
-        state.update((begins.tolist(), ends.tolist()))
-        yield pd.DataFrame({"user_id": [key[0]], "begins": [begins.tolist()], "ends": [ends.tolist()]})
-
+    gap = F.lit(silence // dt.timedelta(microseconds=1))
     moment = F.timestamp_diff("MICROSECOND", ntz_literal(EPOCH), F.col("session_start")).alias("moment")
-    spans = feed.select("user_id", moment).groupBy("user_id").applyInPandasWithState(
-        update, f"user_id long, {_SPANS}", _SPANS, "update", GroupStateTimeout.NoTimeout
-    )
+    stretch = (F.col("moment") - F.pmod("moment", gap)).alias("stretch")
+    stretches = feed.select("user_id", moment).groupBy("user_id", stretch).agg(F.min("moment").alias("begin"), F.max("moment").alias("end"))
     return (
-        spans.writeStream.outputMode("update")
+        stretches.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_log_changes(table))
+        .foreachBatch(_log_changes(table, by=_STRETCH))
         .trigger(availableNow=True)
         .start()
     )
@@ -68,8 +58,14 @@ def silences(activity: DataFrame, silence: dt.timedelta = SILENCE) -> DataFrame:
     that long after its last one.
     """
     gap = silence // dt.timedelta(microseconds=1)
-    latest = activity.groupBy("user_id").agg(F.max_by(F.struct("begins", "ends"), "epoch").alias("now")).select("user_id", "now.*")
-    clock = latest.agg(F.max(F.element_at("ends", -1)).alias("clock"))  # one row
+
+    @F.pandas_udf("begins array<long>, ends array<long>")
+    def spans(begins: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([joined_spans(b, e, gap) for b, e in zip(begins, ends)], columns=["begins", "ends"])
+
+    stretches = current_values(activity, _STRETCH).groupBy("user_id").agg(F.collect_list(F.struct("begin", "end")).alias("all"))
+    latest = stretches.select("user_id", spans("all.begin", "all.end").alias("now")).select("user_id", "now.*")
+    clock = activity.agg(F.max("end").alias("clock"))  # one row
     # each end with the begin of the span after it, which the last one lacks
     pairs = F.arrays_zip(F.col("ends").alias("end"), F.slice("begins", 2, F.size("begins")).alias("next"))
     each = latest.select("user_id", F.explode(pairs).alias("gap")).crossJoin(F.broadcast(clock))

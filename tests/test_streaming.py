@@ -127,6 +127,18 @@ def test_silences_equal_batch_after_late_sessions_and_a_restart(spark, sf0001, f
     assert_frames_match(found, want, ["user_id", "silent_since"])
 
 
+def test_activity_keeps_two_moments_of_each_stretch(spark, tmp_path):
+    feed, table = str(tmp_path / "feed"), str(tmp_path / "activity")
+    # made up: a session on each of 240 days, then one 60 days after the last of them
+    days = F.when(F.col("id") == 240, 299).otherwise(F.col("id")).cast("int")
+    start = F.lit("2023-01-01 12:00:00").cast("timestamp_ntz") + F.make_dt_interval(days=days)
+    spark.range(241).select(F.lit(7).cast("long").alias("user_id"), start.alias("session_start")).write.parquet(feed)
+    found = inactivity.user_inactivity_stream(spark, feed, table, str(tmp_path / "ck"))
+    assert [tuple(map(str, r)) for r in found.collect()] == [("7", "2023-08-28 12:00:00", "2023-10-27 12:00:00")]
+    kept = spark.read.parquet(table)
+    assert kept.count() <= 6 and not [c for c, kind in kept.dtypes if kind.startswith("array")]
+
+
 def test_spans_join_below_the_gap_only():
     begins, ends = inactivity.joined_spans(np.array([50, 0, 19, 9]), np.array([60, 5, 19, 9]), 11)
     assert begins.tolist() == [0, 50] and ends.tolist() == [19, 60]
