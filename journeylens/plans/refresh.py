@@ -5,12 +5,15 @@ A batch of new session rows is applied in two steps:
 
 1. drop copies within the batch and sessions already in the session store,
    and append the rest to the store (so re-applying a batch changes nothing);
-2. compute the metrics of the batch's buckets anew from their stored sessions,
-   and replace those buckets only.
+2. add the figures of the new sessions to those of their users, and replace the
+   buckets of the batch only.
+
+A bucket whose figures cover fewer sessions than are stored, as a stop can leave it,
+is computed anew from its stored sessions instead.
 
 The profile is put together from the metrics when it is read: cohort filter,
 user columns and the cohort-wide hotel scaling, whose bounds any batch may move.
-So the work of a batch grows with its buckets, not with the whole history.
+So trips are looked up for the new sessions of a batch only, not for the whole history.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from journeylens.operators import profile
+from journeylens.operators.trips import session_trip_rows
 from journeylens.params import DEFAULTS, SegmentationParams
 from journeylens.session import materialize
 from journeylens.sources import schemas
@@ -82,25 +86,49 @@ class ProfileStore:
         tables = SiteTables(self.users, self.stored_sessions(buckets), self.flights, self.hotels)
         return profile.all_user_metrics(tables, self.params.since)
 
-    def _buckets_in(self, path: str) -> set[int]:
-        found = read_if_present(self.spark, path)
-        return set() if found is None else {r.bucket for r in found.select("bucket").distinct().collect()}
+    def _buckets_behind(self) -> set[int]:
+        """Buckets whose metrics don't cover all of their stored sessions."""
+        found = read_if_present(self.spark, self.metrics_path)
+        covered = {} if found is None else dict(found.groupBy("bucket").agg(F.sum("total_sessions")).collect())
+        stored = read_if_present(self.spark, self.sessions_path)
+        counts = {} if stored is None else dict(stored.groupBy("bucket").count().collect())
+        return {bucket for bucket, count in counts.items() if covered.get(bucket) != count}
+
+    def _metrics_with(self, new: DataFrame, buckets: list[int]) -> DataFrame:
+        """The metrics of all users of some buckets, from those stored and their ``new`` sessions, which are in the store already."""
+        new = self._with_bucket(new).filter(F.col("bucket").isin(buckets)).drop("bucket")
+        added = profile.user_activity(session_trip_rows(new, self.flights, self.hotels), self.params.since)
+        known = read_if_present(self.spark, self.metrics_path)
+        parts = added.drop("total_cancellations")
+        if known is not None:
+            parts = parts.unionByName(known.filter(F.col("bucket").isin(buckets)).select(parts.columns))
+        # one trip may be cancelled in several batches but counts once
+        cancelled = self.stored_sessions(buckets).filter("cancellation and trip_id is not null")
+        cancelled = cancelled.groupBy("user_id").agg(F.count_distinct("trip_id").alias("total_cancellations"))
+        figures = [
+            (F.max(f.name) if f.name == "latest_session" else F.sum(f.name)).cast(f.dataType).alias(f.name)
+            for f in added.drop("user_id", "total_cancellations").schema
+        ]
+        count = F.coalesce(F.sum("total_cancellations"), F.lit(0)).alias("total_cancellations")
+        merged = parts.unionByName(cancelled, allowMissingColumns=True).groupBy("user_id").agg(*figures, count)
+        return profile.with_user_metrics(merged.select(added.columns))
 
     def apply(self, batch: DataFrame) -> DataFrame:
         """Apply one batch of session rows and return the refreshed profile."""
         incoming = distinct_sessions(batch)
         buckets = {r.bucket for r in self._with_bucket(batch.select("user_id")).select("bucket").distinct().collect()}
         # Copies carry the same user_id, so only the stored sessions of the
-        # batch's users can repeat one of its sessions.
-        candidates = self.stored_sessions(list(buckets)).select("user_id", "session_id")
-        candidates = candidates.join(incoming.select("user_id").distinct(), "user_id", "left_semi")
-        new = materialize(incoming.join(candidates, ["user_id", "session_id"], "left_anti"))
+        # batch's buckets can repeat one of its sessions.
+        key = ["user_id", "session_id"]
+        repeated = self.stored_sessions(list(buckets)).select(*key).join(batch.select(*key), key, "left_semi")
+        new = materialize(incoming.join(repeated, key, "left_anti"))
+        behind = self._buckets_behind()
         if new.limit(1).count():
             self.add_sessions(new)
-        # All buckets of the batch, not only those with new sessions: after a stop the sessions
-        # may be stored already while the metrics are not.  A stop can also leave a bucket without any.
-        stale = buckets | (self._buckets_in(self.sessions_path) - self._buckets_in(self.metrics_path))
-        metrics = self._with_bucket(self._metrics_of(list(stale))).hint("rebalance", "bucket")
+        metrics = self._metrics_with(new, list(buckets - behind))
+        if behind:
+            metrics = metrics.unionByName(self._metrics_of(list(behind)))
+        metrics = self._with_bucket(metrics).hint("rebalance", "bucket")
         metrics.write.partitionBy("bucket").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.metrics_path)
         return self.profile()
 

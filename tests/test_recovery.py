@@ -52,6 +52,16 @@ def test_profile_survives_a_stop_after_the_sessions_were_stored(spark, sf0001, t
     assert "PartitionFilters: [isnotnull(bucket" in some._jdf.queryExecution().toString()
 
 
+def test_a_batch_needs_only_the_trips_of_its_own_sessions(spark, sf0001, tmp_path):
+    tables = SiteTables.read(spark, sf0001)
+    half = F.crc32("session_id") % 2 == 0
+    ProfileStore(spark, str(tmp_path), tables.users, tables.flights, tables.hotels).apply(tables.sessions.where(half))
+    rest = tables.sessions.where(~half)
+    flights, hotels = (t.join(rest.select("trip_id"), "trip_id", "left_semi") for t in (tables.flights, tables.hotels))
+    found = ProfileStore(spark, str(tmp_path), tables.users, flights, hotels).apply(rest)
+    assert_frames_match(found, SegmentationRun(spark, sf0001).user_profile.toPandas(), ["user_id"])
+
+
 def test_csv_keeps_text_that_looks_like_the_null_marker(spark, tmp_path):
     rows = [(1, "\\N"), (2, None), (3, ""), (4, "\\\\x"), (5, "a\tb\nc"), (6, "\\")]
     df = spark.createDataFrame(rows, "id long, text string")
