@@ -102,6 +102,15 @@ def test_a_backlog_of_small_files_is_read_in_few_batches(spark, feed_parts, tmp_
     assert len(glob.glob(os.path.join(table, "epoch=*"))) == 1
 
 
+def test_a_backlog_is_ingested_in_few_batches(spark, feed_parts, tmp_path):
+    sessions, _ = feed_parts
+    feed, store = str(tmp_path / "feed"), str(tmp_path / "store")
+    sessions.repartition(12).write.parquet(feed)
+    stored = streams.sessions_stream_ingest(spark, feed, store, str(tmp_path / "ck"))
+    assert stored.count() == sessions.select("session_id").distinct().count()
+    assert len(glob.glob(str(tmp_path / "ck" / "commits" / "[0-9]*"))) == 1
+
+
 def test_snapshots_spare_readers_the_log_before_them(spark, tmp_path):
     path = str(tmp_path / "log")
     write = streams._log_changes(path, snapshot_every=3)
