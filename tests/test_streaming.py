@@ -122,6 +122,14 @@ def test_snapshots_spare_readers_the_log_before_them(spark, tmp_path):
     assert {tuple(r) for r in streams.current_values(changes).collect()} == {(1, 2), (2, 2), (3, 5), (4, 2)}
 
 
+def test_a_micro_batch_stores_only_what_it_changed_in_the_state(spark, feed_parts):
+    _, parts = feed_parts
+    feed, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="latest-")
+    _drop_file(spark, parts[0], feed, "sessions-0.parquet")
+    streams.user_latest_session_stream(spark, feed, os.path.join(out, "latest"), os.path.join(out, "ck"))
+    assert glob.glob(os.path.join(out, "ck", "state", "*", "*", "1.changelog"))
+
+
 def test_silences_equal_batch_after_late_sessions_and_a_restart(spark, sf0001, feed_parts):
     _, parts = feed_parts
     feed, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="silence-")
