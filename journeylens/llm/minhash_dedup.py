@@ -1,17 +1,19 @@
-"""Near copies by the Jaccard similarity of word shingles, found through bottom-k sketches.
+"""Near copies by the Jaccard similarity of word shingles, found through their smallest hashes.
 
-One hash function serves all.  Shingles fall into ``CLASSES`` by their hash, and
-of each class a text retains the ``KEPT`` smallest.  What two texts retain of a
-class is equal if none of it is only in one of them, so that similar texts agree
-in many classes and others, which share a phrase here and there, in none.
-Inverted lists of what is retained bring texts together.  The ``SKETCH`` smallest
-hashes of all estimate the similarity of two texts, since the union of two
-sketches holds a sketch of the union; whole sets then decide.
+Shingles of long texts fall into ``CLASSES`` by their hash, and of each class a text
+retains the ``KEPT`` smallest.  What two texts retain of a class is equal if none of it
+is only in one of them, so that similar texts agree in many classes and others, which
+share a phrase here and there, in none.  Short texts have too few shingles for that: one
+common phrase, alone in its class, would bring all texts with it together.  They retain
+``DRAWS`` draws of ``DRAWN`` shingles each, the smallest by one more hash function each.
+
+Inverted lists of what is retained bring texts together, and their whole sets decide.
+The ``SKETCH`` smallest hashes of two sets estimate their similarity first, since the
+union of two sketches holds a sketch of the union.
 
 Large groups of near copies make long lists.  There one text, the one with most in
 common with the others, is compared with the whole list, and only texts that are
-not linked to it are compared with the rest: with sketches first, and with whole
-sets where those come close.
+not linked to it are compared with the rest.
 """
 
 from __future__ import annotations
@@ -29,6 +31,11 @@ from journeylens.session import materialize
 
 # Two texts with similarity 0.8 agree in a class with chance 0.8**3, and in none of 32 once in 10**10 pairs.
 CLASSES, KEPT = 32, 3
+SHORT = 8 * CLASSES  # shingles; a longer text has KEPT of nearly every class
+# Two such short texts agree in a draw with chance 0.8**4, and in none of 40 once in 10**9 pairs.
+DRAWS, DRAWN = 40, 4
+# a hash times an odd number is a hash of its own
+FACTORS = np.random.default_rng(0).integers(1 << 63, size=(DRAWS, DRAWN), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 SKETCH = 64
 # Of such texts, fewer than 30 of the 64 smallest hashes are shared once in 10**9 pairs.
 LEAST = 29 / 64
@@ -72,24 +79,50 @@ def _prints(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return mixed(sums[edges[1:]] - sums[edges[:-1]]).view(np.int64)
 
 
-def retained(values: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of the smallest values of each class that a set has any of, end to end, and where each set's begin."""
+def _of_short(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """For each set, which are all short but not empty, one hash of ``DRAWN`` of its values for each of ``DRAWS`` draws."""
+    found = np.zeros((len(edges) - 1, DRAWS), np.uint64)
+    for draw, factors in enumerate(FACTORS):
+        for factor in factors:
+            found[:, draw] = mixed(found[:, draw] ^ np.minimum.reduceat(values * factor, edges[:-1]))
+    return found
+
+
+def _of_long(values: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash of the ``KEPT`` smallest values of each class that a set has as many of, end to end, and the set of each."""
     sizes = np.diff(edges)
     group = np.repeat(np.arange(len(sizes)), sizes) * CLASSES + (values % np.uint64(CLASSES)).astype(np.int64)
     order = np.argsort(group, kind="stable")
     group = group[order]
     leads = np.flatnonzero(np.append(True, group[1:] != group[:-1])[: len(group)])
-    lengths = np.minimum(np.diff(np.append(leads, len(group))), KEPT)
-    sums = np.append(np.uint64(0), np.cumsum(mixed(values[order[ragged(leads, lengths)]])))
-    ends = np.cumsum(lengths)
-    return mixed(sums[ends] - sums[ends - lengths]), np.searchsorted(group[leads], np.arange(len(sizes) + 1) * CLASSES)
+    leads = leads[np.diff(np.append(leads, len(group))) >= KEPT]
+    sums = mixed(values[order[leads[:, None] + np.arange(KEPT)]]).sum(axis=1, dtype=np.uint64)
+    return mixed(sums), group[leads] // CLASSES
 
 
-def similar(query: np.ndarray, values: np.ndarray, edges: np.ndarray, sketches: np.ndarray, percent: int | None) -> np.ndarray:
-    """Which sets have at least ``percent`` of the union with ``query`` in common; all are sorted.
+def retained(values: np.ndarray, edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes by which similar sets find each other, end to end, and where each set's begin.
 
-    Without ``percent``, which may have by what their sketches tell.
+    Sets of up to ``SHORT`` values have those of short sets, larger ones those of long sets, and
+    those that may be similar to sets on either side have both.
     """
+    sizes = np.diff(edges)
+    # smaller sets are similar to equal ones only
+    short = np.flatnonzero((sizes >= 4) & (sizes <= SHORT * 5 // 4))
+    long = np.flatnonzero(sizes > SHORT)
+
+    def of(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return values[ragged(edges[:-1][rows], sizes[rows])], np.append(0, np.cumsum(sizes[rows]))
+
+    drawn = _of_short(*of(short)) if len(short) else np.zeros((0, DRAWS), np.uint64)
+    kept, owner = _of_long(*of(long))
+    rows = np.append(np.repeat(short, DRAWS), long[owner])
+    order = np.argsort(rows, kind="stable")
+    return np.append(drawn.ravel(), kept)[order], np.searchsorted(rows[order], np.arange(len(sizes) + 1))
+
+
+def similar(query: np.ndarray, values: np.ndarray, edges: np.ndarray, sketches: np.ndarray, percent: int) -> np.ndarray:
+    """Which sets have at least ``percent`` of the union with ``query`` in common; all are sorted."""
     own, held = query[:SKETCH], np.minimum(np.diff(edges), SKETCH)
     at = np.searchsorted(own, sketches)
     both = (own[np.minimum(at, len(own) - 1)] == sketches) & (np.arange(SKETCH) < held[:, None])
@@ -97,8 +130,6 @@ def similar(query: np.ndarray, values: np.ndarray, edges: np.ndarray, sketches:
     place = np.arange(SKETCH) + at - (np.cumsum(both, axis=1) - both)
     union = np.minimum(len(own) + held - both.sum(1), SKETCH)
     maybe = np.flatnonzero((both & (place < SKETCH)).sum(1) > LEAST * union)
-    if percent is None:
-        return maybe
     sizes = np.diff(edges)[maybe]
     some = values[ragged(edges[:-1][maybe], sizes)]
     hit = query[np.minimum(np.searchsorted(query, some), len(query) - 1)] == some
@@ -108,7 +139,8 @@ def similar(query: np.ndarray, values: np.ndarray, edges: np.ndarray, sketches:
 
 def _families(sets: DataFrame) -> DataFrame:
     """``family`` and ``print``: the texts that share a list with the text that the family is named for, itself included."""
-    values = sets.select("print", F.explode("retained").alias("value"))
+    # dealt once, for the count and the join alike
+    values = sets.select("print", F.explode("retained").alias("value")).repartition("value")
     held = values.groupBy("value").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
     weight = F.sum("held").over(Window.partitionBy("print")).alias("weight")
     listed = materialize(values.join(held, "value").select("print", "value", weight))
@@ -116,7 +148,7 @@ def _families(sets: DataFrame) -> DataFrame:
     return listed.join(tops, "value").select(F.col("top.print").alias("family"), "print").distinct()
 
 
-def _compare(members: DataFrame, sets: DataFrame, percent: int | None) -> DataFrame:
+def _compare(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links ``family``, ``a``, ``b`` from members that are ``asked`` about to others of their family: enough to connect all that are similar.
 
     Members are ``linked`` if they are known to be connected with each other.
@@ -158,7 +190,7 @@ def _compare(members: DataFrame, sets: DataFrame, percent: int | None) -> DataFr
     return cells.applyInArrow(links, "family long, a long, b long")
 
 
-def _links(members: DataFrame, sets: DataFrame, percent: int | None = None) -> DataFrame:
+def _links(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Links of all families: first to the text that each is named for, then from those that are not linked to it."""
     named = members.withColumns({"linked": F.lit(False), "asked": F.col("print") == F.col("family")})
     to_first = materialize(_compare(named, sets, percent))
@@ -188,12 +220,9 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
     apart by 64-bit hashes.
     """
 
-    def sketch(column: pa.Array) -> list[pa.Array]:
+    def smallest(column: pa.Array) -> list[pa.Array]:
         values, edges = _sets_of(column, words)
-        sizes = np.diff(edges)
-        held = np.minimum(sizes, SKETCH)
-        smallest = _lists(values[ragged(edges[:-1], held)], np.append(0, np.cumsum(held)))
-        return [pa.array(sizes), pa.array(_prints(values, edges)), smallest, _lists(*retained(values, edges))]
+        return [pa.array(np.diff(edges)), pa.array(_prints(values, edges)), _lists(*retained(values, edges))]
 
     def whole(column: pa.Array) -> list[pa.Array]:
         values, edges = _sets_of(column, words)
@@ -201,20 +230,17 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", words:
 
     source = docs.select(F.col(key).cast("long").alias("id"), *_marks(key, text), F.col(text).alias("text"))
     numbers = ArrayType(LongType())
-    fields = [StructField("n_shingles", LongType()), StructField("print", LongType()), StructField("sketch", numbers), StructField("retained", numbers)]
-    rows = materialize(extend(source, "text", fields, sketch, carry=["id", "_mark", "_check"]))
+    fields = [StructField("n_shingles", LongType()), StructField("print", LongType()), StructField("retained", numbers)]
+    rows = materialize(extend(source, "text", fields, smallest, carry=["id", "_mark", "_check"]))
     filled = rows.where("n_shingles > 0")
     first = F.min(F.struct(F.col("id").isNull().alias("keyless"), "id", "_mark", "_check")).alias("first")
-    sets = materialize(filled.groupBy("print").agg(first, *[F.first(c).alias(c) for c in ("n_shingles", "sketch", "retained")]))
-    families = materialize(_families(sets).join(sets.select("print", "n_shingles"), "print"))
-    sketched = families.select("family", "print", F.least("n_shingles", F.lit(SKETCH)).alias("size"))
-    close = _links(sketched, sets.select("print", F.col("sketch").alias("set"))).where("a <> b")
-    close = close.select("family", F.explode(F.array("a", "b")).alias("print")).distinct()
-    members = materialize(close.join(families, ["family", "print"]).select("family", "print", F.col("n_shingles").alias("size")))
+    sets = materialize(filled.groupBy("print").agg(first, *[F.first(c).alias(c) for c in ("n_shingles", "retained")]))
+    members = materialize(_families(sets).join(sets.select("print", F.col("n_shingles").alias("size")), "print"))
 
     marks = members.select("print").distinct().join(sets.select("print", "first._mark", "first._check"), "print").select("_mark", "_check")
-    texts = source.join(marks, ["_mark", "_check"], "left_semi")
-    full = extend(texts, "text", [StructField("print", LongType()), StructField("set", numbers)], whole, carry=[]).dropDuplicates(["print"])
+    # repeated rows fall away where the join has brought them together, before their sets are made
+    texts = source.join(marks, ["_mark", "_check"], "left_semi").dropDuplicates(["_mark", "_check"])
+    full = extend(texts, "text", [StructField("print", LongType()), StructField("set", numbers)], whole, carry=[])
     links = _links(members, materialize(full), percent)
 
     found = connected_components(links.select("a", "b"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -56,6 +57,29 @@ def test_blocks_of_large_groups_are_compared_with_each_other(spark, monkeypatch)
     assert sorted(map(str, map(tuple, found))) == sorted(map(str, _components(rows, 2, 80)))
 
 
+def _retained(sets):
+    sets = [np.unique(values) for values in sets]
+    hashes, edges = minhash_dedup.retained(np.concatenate(sets), np.append(0, np.cumsum([len(values) for values in sets])))
+    return np.split(hashes, edges[1:-1])
+
+
+@pytest.mark.parametrize("size", [20, 60, 400])
+def test_one_common_shingle_brings_no_texts_together(size):
+    draw = np.random.default_rng(size)
+    common = np.uint64(1 << 20)
+    lists = _retained([np.append(draw.integers(1 << 63, size=size, dtype=np.uint64), common) for _ in range(400)])
+    assert np.unique(np.concatenate(lists), return_counts=True)[1].max() <= 4
+
+
+@pytest.mark.parametrize("size", [4, 30, 240, 256, 300, 320, 900])
+def test_similar_texts_of_any_length_share_a_list(size):
+    draw = np.random.default_rng(size)
+    for _ in range(50):
+        longer = draw.integers(1 << 63, size=size + size // 4, dtype=np.uint64)
+        one, other = _retained([longer[:size], longer])
+        assert len(np.intersect1d(one, other))
+
+
 def test_no_rows(spark):
     assert minhash_dedup.near_copies(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
